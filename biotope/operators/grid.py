@@ -266,8 +266,8 @@ def grid_refined(grids: DataFrame | Sequence[GridSpec], grid: int, nsegs: int) -
     dy = F.lit(s.dy).cast("decimal(18,9)")
 
     def coord(index: Column, steps: Column, size: Column) -> Column:
-        # (index + steps / nsegs) * size, exact until the final division
-        return ((index * n + steps) * size / n).cast("double")
+        # (index * nsegs + steps) * size / nsegs: integer steps, one division
+        return (index * n + steps).cast("double") * size.cast("double") / float(nsegs)
 
     c, r = F.col("gcol"), F.col("grow")
     steps = F.sequence(F.lit(0), F.lit(nsegs - 1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,19 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return species_catalog(self.occ)
+        """Lineages with record counts; one row per lineage, kept in memory
+        (and spilled to disk) because most jobs read it more than once."""
+        return reuse(species_catalog(self.occ))
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Persist a frame that several branches of a plan read.
+
+    Only frames bounded by the catalogue or by items times cells are kept
+    (catalogue, presence, target cells), never the records themselves. The
+    cache is keyed by the plan, so later jobs over the same tables reuse it.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 class NicheInputs:
@@ -100,15 +113,15 @@ class NicheInputs:
         self.inp = inp
         self.grid = grid
         occ = inp.occ
-        self.target_name = most_frequent_species(occ)
+        self.target_name = reuse(most_frequent_species(occ))
         specs = inp.specs(grid)
         self.specs = specs
-        self.species = species_cells(occ, specs)
+        self.species = reuse(species_cells(occ, specs))
         self.target = self.species.join(self.target_name, "species", "left_semi").select("grid_id", "cell")
         cov_occ = occ.where(F.col("fossil") == "NO") if exclude_fossils else occ
         cov_species = species_cells(cov_occ, specs) if exclude_fossils else self.species
         usable = complete_lineages(inp.catalog).select("species").distinct()
         cov_species = cov_species.join(usable, "species", "left_semi").join(self.target_name, "species", "left_anti")
-        self.bins = bin_cells(inp.pixels, inp.bins, specs) if with_bins else None
+        self.bins = reuse(bin_cells(inp.pixels, inp.bins, specs)) if with_bins else None
         self.covariates = as_presence(cov_species, self.bins)
         self.universe = universe_cells(specs, grid)

@@ -12,6 +12,7 @@ def build_session(
     master: str = "local[*]",
     shuffle_partitions: int = 8,
     app_name: str = "biotope",
+    driver_memory: str = "8g",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Return a session tuned for the library's plans.
@@ -23,6 +24,7 @@ def build_session(
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
