@@ -18,41 +18,47 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a committed table is at ``path`` (its success marker is
     there), checked through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.len(fs.listStatus(hpath)) > 0
+    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
 
 
-def append_batch(batch: DataFrame, path: str, key: str = "record_id") -> int:
+def append_batch(batch: DataFrame, path: str, key: str = "record_id") -> None:
     """Append the first-arrived version of each new ``key`` of ``batch`` to
-    the Parquet table at ``path`` and return the number of rows added.
+    the Parquet table at ``path``.
 
     Ids already stored are skipped by a left anti-join against the stored
-    keys only (one column is read), so the first arrival always wins.
+    keys only (one column is read), so the first arrival always wins and a
+    replayed batch adds nothing.
     """
     spark = batch.sparkSession
     fresh = first_arrivals(batch, key)
     if table_exists(spark, path):
         stored = spark.read.parquet(path).select(key)
         fresh = fresh.join(stored, key, "left_anti")
-    fresh = fresh.cache()
-    try:
-        added = fresh.count()
-        if added or not table_exists(spark, path):
-            fresh.write.mode("append").parquet(path)
-    finally:
-        fresh.unpersist()
-    return added
+    fresh.write.mode("append").parquet(path)
 
 
-def append_batches(records: DataFrame, path: str, batch_col: str = "batch_no", key: str = "record_id") -> list[tuple[int, int]]:
-    """Apply the delivered batches in ``batch_col`` order, one append each.
+def append_batches(
+    records: DataFrame,
+    path: str,
+    staging: str,
+    batch_col: str = "batch_no",
+    key: str = "record_id",
+) -> list:
+    """Apply the delivered batches in ``batch_col`` order, one append each,
+    and return the batch numbers applied.
 
-    Returns (batch, rows added) per batch. The batch numbers are a short
-    list (one value per delivery) read once.
+    The records are first laid out once in ``staging`` with one folder per
+    batch, so each append reads only its own delivery instead of rescanning
+    the whole input. The batch numbers are a short list (one value per
+    delivery) read once.
     """
-    batches = [r[0] for r in records.select(batch_col).distinct().orderBy(batch_col).collect()]
-    report = []
+    spark = records.sparkSession
+    records.write.mode("overwrite").partitionBy(batch_col).parquet(staging)
+    batches = [r[0] for r in spark.read.parquet(staging).select(batch_col).distinct().orderBy(batch_col).collect()]
+    schema = records.schema
     for b in batches:
-        report.append((b, append_batch(records.where(F.col(batch_col) == b), path, key)))
-    return report
+        delivery = spark.read.schema(schema).option("basePath", staging).parquet(f"{staging}/{batch_col}={b}")
+        append_batch(delivery.select(*records.columns), path, key)
+    return batches

@@ -57,7 +57,7 @@ def dedup_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
     each record id keeps its first-arrived version."""
     records = Inputs(spark, base_dir).records
     path = scratch_path(spark, "records")
-    append_batches(records, path)
+    append_batches(records, path, scratch_path(spark, "deliveries"))
     stored = spark.read.parquet(path)
     return stored.select("record_id", "batch_no", "loaded_at", "updated_on", "species")
 
