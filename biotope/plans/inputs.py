@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from biotope.operators.grid import GridSpec, read_specs, universe_cells
 from biotope.operators.presence import as_presence, bin_cells, species_cells
 from biotope.operators.records import most_frequent_species, occurrences
 from biotope.operators.taxonomy import complete_lineages, species_catalog
+from biotope.session import checkpoint_dir
 
 
 class Inputs:
@@ -92,13 +92,17 @@ class Inputs:
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Persist a frame that several branches of a plan read.
+    """Materialise a frame that several branches of a plan read.
 
     Only frames bounded by the catalogue or by items times cells are kept
-    (catalogue, presence, target cells), never the records themselves. The
-    cache is keyed by the plan, so later jobs over the same tables reuse it.
+    (catalogue, presence, target cells, fold models and scores), never the
+    records themselves. The frame is written as a reliable checkpoint in the
+    shared checkpoint folder: later plans start from those files, so they stay
+    small to optimise, and a lost executor does not force recomputing the
+    deduplication and projection that produced them.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class NicheInputs:

@@ -15,7 +15,7 @@ from biotope.operators.grid import grid_polygons
 from biotope.operators.niche import ITEM_KEYS
 from biotope.operators.spatial import region_cells
 from biotope.operators.validation import TEST, TRAIN, cell_folds, fold_cell_scores, fold_counts, fold_models, fold_table
-from biotope.plans.inputs import Inputs, NicheInputs
+from biotope.plans.inputs import Inputs, NicheInputs, reuse
 from biotope.plans.niche import MIN_CELLS, decile_of
 from biotope.plans.spatial import _taxon_group_cells
 from biotope.sources.sinks import table_path, write_table
@@ -33,12 +33,17 @@ class CrossValidation:
         self.ni = NicheInputs(self.inp, GRID)
         self.k = k
         self.universe_cells = grid_polygons(self.ni.specs).select("grid_id", "cell")
-        self.folds = cell_folds(self.ni.target, self.universe_cells, k, seed)
+        # folds, models and fold scores are bounded by cells x folds and each
+        # is read by several branches, so they are kept once computed
+        self.folds = reuse(cell_folds(self.ni.target, self.universe_cells, k, seed))
         self.counts = fold_counts(self.ni.target, self.ni.covariates, self.folds, self.universe_cells, k)
-        self.models = fold_models(self.counts, MIN_CELLS)
+        self.models = reuse(fold_models(self.counts, MIN_CELLS))
+        self._scores = None
 
     def cell_scores(self) -> DataFrame:
-        return fold_cell_scores(self.ni.covariates, self.models, self.folds)
+        if self._scores is None:
+            self._scores = reuse(fold_cell_scores(self.ni.covariates, self.models, self.folds))
+        return self._scores
 
     def train_deciles(self) -> DataFrame:
         train = self.cell_scores().where(F.col("split") == TRAIN)
@@ -171,7 +176,8 @@ def decile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = write_table(cv.folds, "folds_decile_report", path=fold_path)
     cv.folds = stored
     cv.counts = fold_counts(cv.ni.target, cv.ni.covariates, stored, cv.universe_cells, cv.k)
-    cv.models = fold_models(cv.counts, MIN_CELLS)
+    cv.models = reuse(fold_models(cv.counts, MIN_CELLS))
+    cv._scores = None
     report = cv.bounds().join(cv.recall(), ["grid_id", "fold", "decile"]).select(
         "fold", "decile", "max_score", "min_score", "sum_score", "avg_score", "tp", "fn", "unscored", "recall"
     )

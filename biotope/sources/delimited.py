@@ -50,7 +50,10 @@ def parse_lines(lines: DataFrame, names: Sequence[str], line_col: str = "line",
     """``keep`` columns, ``_fields`` (the split array or NULL) and
     ``_parsed`` (true when the line has exactly ``len(names)`` fields)."""
     fields = split_fields(F.col(line_col))
-    out = lines.select(*keep, fields.alias("_fields"))
+    # the split is produced by a one-element generator so it runs once per
+    # line: a plain projection would be inlined into every field reference
+    # by the optimizer and re-split the line for each one
+    out = lines.select(*keep, F.explode(F.array(fields)).alias("_fields"))
     return out.withColumn("_parsed", F.coalesce(F.size("_fields") == len(names), F.lit(False)))
 
 
