@@ -62,4 +62,53 @@ model AS (
   SELECT kind, item, ni, nj, nij, n,
     round(CAST(nj * ((nij + a / 2) / (nj + a) - p) / sqrt(nj * p * (1 - p)) AS DECIMAL(38, 12)), 2) AS epsilon,
     round(CAST(ln(((nij + a / 2) / (ni + a)) / ((nj - nij + a / 2) / (n - ni + a))) AS DECIMAL(38, 12)), 2) AS score
-  FROM (SELECT *, 1.0 / n AS a, (ni + 1.0 / n) / (n + 2.0 / n) AS p FROM counts WHERE nj >= 5))
+  FROM (SELECT *, 1.0 / n AS a, (ni + 1.0 / n) / (n + 2.0 / n) AS p FROM counts WHERE nj >= 5)),
+folds AS (
+  SELECT cell, is_target,
+         (row_number() OVER (PARTITION BY is_target ORDER BY md5('42:' || CAST(cell AS VARCHAR)), cell) - 1) % 5 + 1 AS test_fold
+  FROM (SELECT u.cell, u.cell IN (SELECT cell FROM tcells) AS is_target
+        FROM range(1, (SELECT n FROM ncells WHERE grid_id = 1) + 1) AS u(cell))),
+fmodel AS (
+  SELECT fold, kind, item, ni, nj, nij, n,
+    round(CAST(nj * ((nij + a / 2) / (nj + a) - p) / sqrt(nj * p * (1 - p)) AS DECIMAL(38, 12)), 2) AS epsilon,
+    round(CAST(ln(((nij + a / 2) / (ni + a)) / ((nj - nij + a / 2) / (n - ni + a))) AS DECIMAL(38, 12)), 2) AS score
+  FROM (
+    SELECT fc.*, 1.0 / big_n AS a, (ni + 1.0 / big_n) / (n + 2.0 / big_n) AS p
+    FROM (
+      SELECT k.fold, k.kind, k.item,
+             (SELECT count(*) FROM tcells t JOIN folds f USING (cell) WHERE f.test_fold <> k.fold) AS ni,
+             count(*) AS nj,
+             count(*) FILTER (WHERE k.cell IN (SELECT cell FROM tcells)) AS nij,
+             (SELECT n FROM ncells WHERE grid_id = 1) - (SELECT count(*) FROM folds WHERE test_fold = k.fold) AS n,
+             (SELECT n FROM ncells WHERE grid_id = 1) AS big_n
+      FROM (SELECT fs.fold, c.kind, c.item, c.cell
+            FROM range(1, 6) AS fs(fold), covs c JOIN folds f USING (cell)
+            WHERE f.test_fold <> fs.fold) k
+      GROUP BY k.fold, k.kind, k.item HAVING count(*) >= 5) fc)),
+fscores AS (
+  SELECT m.fold, c.cell, sum(m.score) AS score, any_value(m.ni) AS ni
+  FROM (SELECT DISTINCT kind, item, cell FROM covs) c JOIN fmodel m USING (kind, item)
+  GROUP BY m.fold, c.cell),
+cellrows AS (
+  SELECT s.fold, s.cell, 'train' AS split, s.ni, s.score
+  FROM fscores s JOIN folds f USING (cell) WHERE f.test_fold <> s.fold
+  UNION ALL
+  SELECT f.test_fold, f.cell, 'test', 0, s.score
+  FROM folds f LEFT JOIN fscores s ON s.fold = f.test_fold AND s.cell = f.cell),
+train_deciles AS (
+  SELECT fold, cell, score, ntile(10) OVER (PARTITION BY fold ORDER BY score, cell) AS decile
+  FROM cellrows WHERE split = 'train'),
+bounds AS (
+  SELECT fold, decile, max(score) AS max_score, min(score) AS min_score, sum(score) AS sum_score,
+         round(CAST(avg(score) AS DECIMAL(38, 12)), 2) AS avg_score
+  FROM train_deciles GROUP BY fold, decile),
+heldout AS (
+  SELECT c.fold, c.cell, c.score FROM cellrows c
+  WHERE c.split = 'test' AND c.cell IN (SELECT cell FROM tcells)),
+recall AS (
+  SELECT b.fold, b.decile,
+         count(*) FILTER (WHERE h.score >= b.min_score) AS tp,
+         count(*) FILTER (WHERE h.score < b.min_score) AS fn,
+         count(*) FILTER (WHERE h.cell IS NOT NULL AND h.score IS NULL) AS unscored
+  FROM bounds b LEFT JOIN heldout h ON h.fold = b.fold
+  GROUP BY b.fold, b.decile)

@@ -1,22 +1 @@
-SELECT fold, kind, item, ni, nj, nij, n,
-  round(CAST(nj * ((nij + a / 2) / (nj + a) - p) / sqrt(nj * p * (1 - p)) AS DECIMAL(38, 12)), 2) AS epsilon,
-  round(CAST(ln(((nij + a / 2) / (ni + a)) / ((nj - nij + a / 2) / (n - ni + a))) AS DECIMAL(38, 12)), 2) AS score
-FROM (
-  SELECT *, 1.0 / big_n AS a, (ni + 1.0 / big_n) / (n + 2.0 / big_n) AS p
-  FROM (
-    WITH folds AS (
-      SELECT cell, is_target,
-             (row_number() OVER (PARTITION BY is_target ORDER BY md5('42:' || CAST(cell AS VARCHAR)), cell) - 1) % 5 + 1 AS test_fold
-      FROM (SELECT u.cell, u.cell IN (SELECT cell FROM tcells) AS is_target
-            FROM range(1, (SELECT n FROM ncells WHERE grid_id = 1) + 1) AS u(cell))),
-    fs AS (SELECT range AS fold FROM range(1, 6)),
-    kept AS (SELECT fs.fold, c.kind, c.item, c.cell FROM fs, covs c JOIN folds f USING (cell) WHERE f.test_fold <> fs.fold),
-    tk AS (SELECT fs.fold, t.cell FROM fs, tcells t JOIN folds f USING (cell) WHERE f.test_fold <> fs.fold),
-    big AS (SELECT n AS big_n FROM ncells WHERE grid_id = 1)
-    SELECT k.fold, k.kind, k.item,
-           (SELECT count(*) FROM tk WHERE tk.fold = k.fold) AS ni,
-           count(*) AS nj,
-           count(*) FILTER (WHERE (k.fold, k.cell) IN (SELECT (fold, cell) FROM tk)) AS nij,
-           (SELECT big_n FROM big) - (SELECT count(*) FROM folds WHERE test_fold = k.fold) AS n,
-           (SELECT big_n FROM big) AS big_n
-    FROM kept k GROUP BY k.fold, k.kind, k.item HAVING count(*) >= 5))
+SELECT * FROM fmodel

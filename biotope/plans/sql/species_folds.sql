@@ -1,7 +1,2 @@
-SELECT s.cell, f.fold, CASE WHEN f.fold = s.test_fold THEN 'test' ELSE 'train' END AS split, s.is_target
-FROM (
-  SELECT cell, is_target,
-         (row_number() OVER (PARTITION BY is_target ORDER BY md5('42:' || CAST(cell AS VARCHAR)), cell) - 1) % 5 + 1 AS test_fold
-  FROM (SELECT u.cell, u.cell IN (SELECT cell FROM tcells) AS is_target
-        FROM range(1, (SELECT n FROM ncells WHERE grid_id = 1) + 1) AS u(cell))) s
-CROSS JOIN range(1, 6) AS f(fold)
+SELECT f.cell, fs.fold, CASE WHEN fs.fold = f.test_fold THEN 'test' ELSE 'train' END AS split, f.is_target
+FROM folds f CROSS JOIN range(1, 6) AS fs(fold)
