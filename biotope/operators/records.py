@@ -29,14 +29,28 @@ def arrival_key(df: DataFrame, key: str = "record_id") -> Column:
 def first_arrivals(records: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per ``key``: the version that arrived first.
 
-    Planned as a hash-partitioned aggregate of ``min(struct(order, row))``,
-    with a partial (map-side) aggregate so repeated ids shrink before the
-    shuffle; later versions never replace the first one.
+    Two aggregates, both with a partial (map-side) step, so a key repeated on
+    many rows is reduced on every task before any shuffle:
+
+    1. the earliest ``(batch_no, loaded_at)`` per key, on those narrow columns;
+    2. a semi-join keeps only rows at that earliest arrival (a hot key is
+       split by adaptive skew-join handling, the other side holds one row per
+       key), and ``min(struct(order, row))`` breaks the remaining ties by the
+       other columns as text.
+
+    Later versions never replace the first one.
     """
     cols = records.columns
+    earliest = records.groupBy(key).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_k")).select(
+        F.col(key).alias("_e_key"), *[F.col("_k")[c].alias(f"_e_{c}") for c in ARRIVAL_ORDER]
+    )
+    cond = F.col(key) == F.col("_e_key")
+    for c in ARRIVAL_ORDER:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_e_{c}"))
+    candidates = records.join(earliest, cond, "left_semi")
     row = F.struct(*[F.col(c) for c in cols])
-    picked = records.groupBy(key).agg(
-        F.min(F.struct(arrival_key(records, key).alias("k"), row.alias("r"))).alias("m")
+    picked = candidates.groupBy(key).agg(
+        F.min(F.struct(arrival_key(candidates, key).alias("k"), row.alias("r"))).alias("m")
     )
     return picked.select(*[F.col("m.r")[c].alias(c) for c in cols])
 
