@@ -12,7 +12,7 @@ from biotope.operators.grid import GridSpec, read_specs, universe_cells
 from biotope.operators.presence import as_presence, bin_cells, species_cells
 from biotope.operators.records import most_frequent_species, occurrences
 from biotope.operators.taxonomy import complete_lineages, species_catalog
-from biotope.session import checkpoint_dir
+from biotope.session import checkpoint_dir, scratch_path
 
 
 class Inputs:
@@ -84,6 +84,22 @@ class Inputs:
         """Deduplicated, blanked occurrences."""
         return occurrences(self.records)
 
+    def store_occurrences(self) -> DataFrame:
+        """Write the deduplicated occurrences once as a Parquet table in the
+        shared checkpoint folder and read them from there from now on.
+
+        Jobs whose plans branch several times over the occurrences (target,
+        presence, catalogue) then deduplicate once, and each branch still
+        reads only the columns it needs.
+        """
+        if not getattr(self, "_stored", False):
+            path = scratch_path(self.spark, "occurrences")
+            self.occ.write.mode("overwrite").parquet(path)
+            self.__dict__["occ"] = self.spark.read.parquet(path)
+            self.__dict__.pop("catalog", None)
+            self._stored = True
+        return self.occ
+
     @cached_property
     def catalog(self) -> DataFrame:
         """Lineages with record counts; one row per lineage, kept in memory
@@ -116,7 +132,7 @@ class NicheInputs:
     def __init__(self, inp: Inputs, grid: int = 1, exclude_fossils: bool = False, with_bins: bool = True):
         self.inp = inp
         self.grid = grid
-        occ = inp.occ
+        occ = inp.store_occurrences()
         self.target_name = reuse(most_frequent_species(occ))
         specs = inp.specs(grid)
         self.specs = specs
