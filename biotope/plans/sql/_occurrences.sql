@@ -111,4 +111,18 @@ recall AS (
          count(*) FILTER (WHERE h.score < b.min_score) AS fn,
          count(*) FILTER (WHERE h.cell IS NOT NULL AND h.score IS NULL) AS unscored
   FROM bounds b LEFT JOIN heldout h ON h.fold = b.fold
-  GROUP BY b.fold, b.decile)
+  GROUP BY b.fold, b.decile),
+hot_lineage AS (
+  SELECT kingdom, phylum, class_name, order_name, family, genus, species FROM bocc
+  WHERE species = (SELECT species FROM target)
+  GROUP BY ALL ORDER BY count(*) DESC, kingdom, phylum, class_name, order_name, family, genus, species LIMIT 1),
+fam_cells AS (
+  SELECT DISTINCT s.cell FROM spc s
+  WHERE s.grid_id = 1 AND s.species IN (SELECT species FROM catalog WHERE family = (SELECT family FROM hot_lineage))),
+order_cells AS (
+  SELECT DISTINCT l.order_name AS node, s.cell
+  FROM spc s JOIN (
+    SELECT DISTINCT order_name, species FROM catalog
+    WHERE kingdom <> '' AND phylum <> '' AND class_name <> '' AND order_name <> ''
+      AND family <> '' AND genus <> '' AND species <> '') l USING (species)
+  WHERE s.grid_id = 1)
