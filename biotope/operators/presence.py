@@ -70,6 +70,12 @@ def build_presence(
     return as_presence(species_cells(occ, grids, grid), bin_cells(pixels, bins, grids, grid))
 
 
+def items_in_cells(presence: DataFrame, cells: DataFrame) -> DataFrame:
+    """Presence rows whose cell is in ``cells`` (grid_id, cell): every
+    species and bin present there, found by a semi-join."""
+    return presence.join(cells.select("grid_id", "cell").distinct(), ["grid_id", "cell"], "left_semi")
+
+
 def cell_sets(presence: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the ascending distinct cell array and its size."""
     return presence.groupBy(*keys).agg(F.array_sort(F.collect_set("cell")).alias("cells")).withColumn(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from biotope.operators.grid import grid_centroids, grid_polygons, grid_refined, points_to_cells
 from biotope.operators.presence import as_presence, bin_cells, cell_sets, species_cells, write_presence
+from biotope.operators.presence import items_in_cells as present_items
 from biotope.operators.records import RANKS, georeferenced, lineage_of_most_frequent, most_frequent_species
 from biotope.operators.spatial import area_cells, locate_points, region_cells
 from biotope.plans.inputs import Inputs
@@ -219,12 +220,14 @@ def _taxon_group_cells(inp: Inputs, region: int) -> DataFrame:
 
 
 def items_in_cells(spark: SparkSession, base_dir: str, divisor: int = 97) -> DataFrame:
-    """Every species and bin present in the grid-1 cells whose id is a
-    multiple of ``divisor``."""
+    """Every species and bin present in a given set of grid-1 cells; the
+    set here is the cells whose id is a multiple of ``divisor``, taken from
+    the generated grid."""
     inp = Inputs(spark, base_dir)
     specs = inp.specs(GRID)
     presence = as_presence(species_cells(inp.occ, specs), bin_cells(inp.pixels, inp.bins, specs))
-    return presence.where(F.col("cell") % divisor == 0).select("cell", "kind", "item")
+    chosen = grid_polygons(specs).where(F.col("cell") % divisor == 0)
+    return present_items(presence, chosen).select("cell", "kind", "item")
 
 
 def cell_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
