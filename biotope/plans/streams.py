@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from biotope.plans.inputs import Inputs
 from biotope.session import scratch_path
 from biotope.streaming.records import (
+    compact,
     current_presence,
     current_records,
     ingest_presence,
@@ -26,7 +27,8 @@ def record_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, ckpt = os.path.join(work, "table"), os.path.join(work, "checkpoint")
     source = record_source(spark, base_dir, "specimen_records.parquet")
     ingest_records(source, sink, ckpt).awaitTermination()
-    return current_records(spark, sink).select("record_id", "batch_no", "loaded_at", "updated_on", "species")
+    table = compact(current_records(spark, sink), os.path.join(work, "records"))
+    return table.select("record_id", "batch_no", "loaded_at", "updated_on", "species")
 
 
 def stream_presence_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,4 +38,4 @@ def stream_presence_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, ckpt = os.path.join(work, "table"), os.path.join(work, "checkpoint")
     source = record_source(spark, base_dir, "specimen_records.parquet")
     ingest_presence(source, sink, ckpt, specs).awaitTermination()
-    return current_presence(spark, sink)
+    return compact(current_presence(spark, sink), os.path.join(work, "presence"))

@@ -68,6 +68,14 @@ def current_records(spark: SparkSession, sink: str, key: str = "record_id") -> D
     return first_arrivals(stored, key)
 
 
+def compact(df: DataFrame, path: str) -> DataFrame:
+    """Write the resolved current table once to ``path`` (replacing what
+    was there) and read it back, so readers scan one deduplicated table
+    instead of resolving every epoch folder."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _presence_writer(sink: str, specs: Sequence[GridSpec], key: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         firsts = first_arrivals(batch, key)
