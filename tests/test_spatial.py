@@ -111,3 +111,22 @@ def test_points_in_region_match_brute_force(spark):
             want[rec.record_id] = hits[0]
     got = {r.record_id: r.area_id for r in spatial.points_in_region(spark, base).collect()}
     assert got == want
+
+
+def test_continent_cells_and_region_universe_match_brute_force(spark):
+    from biotope.plans import niche
+
+    base = data_dir("sf0.001")
+    areas = _areas(base)
+    grid = _grid1(base)
+    cells = {a: _area_cells(s, grid) for a, s in areas.items()}
+    meta = pq.read_table(os.path.join(base, "areas.parquet")).to_pylist()
+    want = {(m["continent"], c) for m in meta for c in cells[m["area_id"]]}
+    got = {(r.continent, r.cell) for r in spatial.continent_region(spark, base).collect()}
+    assert got == want
+    regions = pq.read_table(os.path.join(base, "regions.parquet")).to_pylist()
+    full = len({c for r in regions if r["region_id"] == 3 for c in cells[r["area_id"]]})
+    sizes = {r.mode: r.n for r in niche.universe_size(spark, base).collect()}
+    dx, dy, c0, c1, r0, r1 = grid
+    assert sizes["full"] == full
+    assert sizes["grid"] == (c1 - c0 + 1) * (r1 - r0 + 1)
