@@ -130,3 +130,25 @@ def test_continent_cells_and_region_universe_match_brute_force(spark):
     dx, dy, c0, c1, r0, r1 = grid
     assert sizes["full"] == full
     assert sizes["grid"] == (c1 - c0 + 1) * (r1 - r0 + 1)
+
+
+def test_taxon_species_counts_match_brute_force(spark):
+    base = data_dir("sf0.001")
+    areas = _areas(base)
+    regions = pq.read_table(os.path.join(base, "regions.parquet")).to_pylist()
+    members = {r["area_id"] for r in regions if r["region_id"] == 1}
+    occ = spatial.Inputs(spark, base).occ.select("lon", "lat", "kingdom", "family", "species").collect()
+    want = {}
+    for rec in occ:
+        if rec.kingdom != "Animalia" or rec.family == "":
+            continue
+        if rec.lon is None or rec.lat is None or math.isnan(rec.lon) or math.isnan(rec.lat):
+            continue
+        p = (Q(rec.lon), Q(rec.lat))
+        hits = [a for a, shape in sorted(areas.items()) if any(_in_part(p, part) for part in shape)]
+        if hits and hits[0] in members:
+            want.setdefault(rec.family, set())
+            if rec.species != "":
+                want[rec.family].add(rec.species)
+    got = {r.family: r.species for r in spatial.taxon_species_counts(spark, base).collect()}
+    assert got == {f: len(s) for f, s in want.items()}
