@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+LOCAL_SHUFFLE_PARTITIONS = 8
 
 
 def build_session(
     master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     app_name: str = "biotope",
     driver_memory: str = "8g",
     extra: dict[str, str] | None = None,
@@ -18,12 +20,13 @@ def build_session(
     """Return a session tuned for the library's plans.
 
     Adaptive execution is on so shuffle sizes, skewed joins and broadcast
-    conversions are re-planned at run time; the UI is off.
+    conversions are re-planned at run time; the UI is off. Without
+    ``shuffle_partitions`` a local session uses a few partitions and a cluster
+    keeps its own setting.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -32,6 +35,10 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is None and is_local(master):
+        shuffle_partitions = LOCAL_SHUFFLE_PARTITIONS
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -39,16 +46,26 @@ def build_session(
     return spark
 
 
+def is_local(master: str) -> bool:
+    """Whether a master runs everything in one process on this machine."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; when it is unset (a
-    local session) a fresh folder under the system temp dir is chosen and
-    recorded in the session so later calls agree.
+    The cluster names it in ``spark.checkpoint.dir``. Only a session inside one
+    process may leave it unset: it then gets a fresh temporary folder, recorded
+    in the session so later calls agree. Elsewhere each machine would write to
+    its own disk, so an unset folder is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not is_local(spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     chosen = tempfile.mkdtemp(prefix="biotope-ckpt-")
     spark.conf.set("spark.checkpoint.dir", chosen)
     spark.sparkContext.setCheckpointDir(chosen)
@@ -57,15 +74,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path below the shared checkpoint folder for one job's output."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_COUNTER)}")
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def _counter():
-    i = 0
-    while True:
-        i += 1
-        yield i
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and
+    return the stored table.
 
-
-_COUNTER = _counter()
+    Later plans start from its files, so they read only the columns they need,
+    know its size, and survive lost executors without computing it again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
