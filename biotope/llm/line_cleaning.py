@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biotope.llm.tokens import SHINGLE_WORDS, shingles, slices, words
+from biotope.llm.tokens import SHINGLE_WORDS, shingles, slices, with_length, words
 
 SYMBOLS = "#*$%&|<>"
 #: Characters that separate the entries of a menu or breadcrumb line.
@@ -111,26 +111,30 @@ def repeated_words(hashes: np.ndarray) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
+def verdicts(texts: pa.Array) -> Iterator[tuple]:
+    """The columns of ``SCHEMA`` after ``doc_id`` for each text of a column."""
+    column = texts.to_pylist()
+    for first, data, offsets in slices(texts):
+        hashes, bounds = words(data, offsets, lower=False)
+        symbols = np.concatenate(([0], np.cumsum(_SYMBOL_BYTES[data])))[offsets]
+        # Every character has one byte that doesn't continue another.
+        letters = np.concatenate(([0], np.cumsum(((data & 0xC0) != 0x80) & ~_SEPARATOR_BYTES[data])))[offsets]
+        for i in range(len(offsets) - 1):
+            own = hashes[bounds[i] : bounds[i + 1]]
+            n, repeated = len(own), repeated_words(own)
+            clean, repeats, removed, left = clean_lines(column[first + i] or "")
+            failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED * n
+            counts = (n, int(letters[i + 1] - letters[i]), int(symbols[i + 1] - symbols[i]), repeats, repeated)
+            yield (*counts, failed, not failed and left >= MIN_LEFT, removed, left, clean)
+
+
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.int64(), pa.float64(), pa.string()]
+    names = [c.split()[0] for c in SCHEMA.split(", ")]
     for batch in batches:
-        rows = []
-        ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        for first, data, offsets in slices(batch.column(1)):
-            hashes, bounds = words(data, offsets, lower=False)
-            symbols = np.concatenate(([0], np.cumsum(_SYMBOL_BYTES[data])))[offsets]
-            # Every character has one byte that doesn't continue another.
-            letters = np.concatenate(([0], np.cumsum(((data & 0xC0) != 0x80) & ~_SEPARATOR_BYTES[data])))[offsets]
-            for i in range(len(offsets) - 1):
-                own = hashes[bounds[i] : bounds[i + 1]]
-                n, repeated = len(own), repeated_words(own)
-                clean, repeats, removed, left = clean_lines(texts[first + i] or "")
-                failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED * n
-                row = (ids[first + i], n, int(letters[i + 1] - letters[i]), int(symbols[i + 1] - symbols[i]), repeats, repeated)
-                rows.append((*row, failed, not failed and left >= MIN_LEFT, removed, left, clean))
-        columns = list(zip(*rows)) if rows else [()] * 11
-        types = [pa.int64()] * 6 + [pa.bool_()] * 2 + [pa.int64(), pa.float64(), pa.string()]
-        names = [c.split()[0] for c in SCHEMA.split(", ")]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        columns = list(zip(*verdicts(batch.column(1)))) or [()] * len(types)
+        arrays = [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))]
+        yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
 def judge_lines(documents: DataFrame) -> DataFrame:
@@ -149,3 +153,21 @@ def judge_lines(documents: DataFrame) -> DataFrame:
 def line_quality(documents: DataFrame) -> DataFrame:
     """The verdict on every document, without the cleaned text."""
     return judge_lines(documents).drop("clean_text")
+
+
+def clean_documents(documents: DataFrame) -> DataFrame:
+    """The documents that are kept, without their bad lines.
+
+    All columns stay as they are but ``text``, and ``n_chars`` where there is one.
+    """
+    at = documents.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            judged = list(verdicts(batch.column(at)))
+            columns = list(batch.columns)
+            columns[at] = pa.array([v[-1] for v in judged], batch.schema.field(at).type)
+            out = pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+            yield out.filter(pa.array([v[6] for v in judged], pa.bool_()))
+
+    return with_length(documents.mapInArrow(clean, documents.schema))

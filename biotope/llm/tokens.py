@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
@@ -113,3 +115,10 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         hashes, bounds = words(data, offsets)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             yield np.unique(shingles(hashes[a:b]))
+
+
+def with_length(documents: DataFrame) -> DataFrame:
+    """Bring ``n_chars``, where there is one, in line with a changed ``text``."""
+    if "n_chars" not in documents.columns:
+        return documents
+    return documents.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
