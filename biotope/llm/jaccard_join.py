@@ -19,7 +19,7 @@ is size-aware:
 
 Candidates are then compared exactly on their whole texts, in blocks of bounded
 size. For sets up to the boundary no link can be missed. Above it a pair right
-at the threshold goes unseen with a chance of about 1 in 100 million, because
+at the threshold goes unseen with a chance of about 1 in 10 million, because
 its sketches share nothing usable; more similar pairs are safer still.
 """
 
@@ -39,13 +39,13 @@ from biotope.session import stored
 #: Shingles that a set shows to others.
 SKETCH = 48
 #: Of these, the ones by which sets of frequent shingles look for each other.
-FREQUENT_SKETCH = 16
+FREQUENT_SKETCH = 12
 #: Members of a list from which its shingle counts as frequent.
 LONG_LIST = 16
 #: Share of frequent shingles in a sketch from which long lists are scanned too.
 FREQUENT_SHARE = 0.3
 #: Members of a long list compared in one block.
-BLOCK = 512
+BLOCK = 1024
 #: Size of the broadcast filter that keeps unneeded texts out of the shuffle.
 SLOTS = 1 << 20
 
@@ -109,11 +109,11 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
         part = np.zeros((len(sets), min(width, int(column[-1]) + 1 - left)), np.float32)
         part[owners[a:b], column[a:b] - left] = 1
         shared += part @ part.T
-    linked = 175 * shared >= 75 * (sizes[:, None] + sizes[None, :])
     root = np.arange(len(sets))
     out = []
     for i in range(len(sets)):
-        for r in np.unique(root[np.flatnonzero(linked[i, :i])]):
+        linked = 175 * shared[i, :i] >= 75 * (sizes[i] + sizes[:i])
+        for r in np.unique(root[:i][linked]):
             if r != root[i]:
                 out.append((int(ids[i]), int(ids[r])))
                 root[root == r] = root[i]
