@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from biotope.llm.jaccard_join import similar_documents
+from biotope.llm.language import identify_languages
 from biotope.llm.line_cleaning import line_quality
 from biotope.llm.mixing import mixture_shares
 from biotope.llm.packing import pack_documents
+from biotope.llm.pages import extract_pages
+from biotope.llm.personal_data import scan_personal_data
 from biotope.llm.secrets import scan_secrets
+from biotope.llm.suffix_tree import score_documents
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
+def _fold(folds: int, number: int) -> Column:
+    """Whether a document belongs to one of several equal, reproducible parts."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == number
+
+
 def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passwords and keys in all documents."""
     return scan_secrets(_documents(spark, base_dir))
@@ -38,3 +48,23 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of each document in training sequences."""
     return pack_documents(_documents(spark, base_dir))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of all web pages."""
+    return extract_pages(spark.read.parquet(f"{base_dir}/pages.parquet"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of all documents; a third of them is held out to measure the accuracy."""
+    return identify_languages(_documents(spark, base_dir), _fold(3, 1))
+
+
+def personal_data_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in all documents."""
+    return scan_personal_data(_documents(spark, base_dir))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely all documents are; a seventh of them is held out from learning."""
+    return score_documents(_documents(spark, base_dir), _fold(7, 2))
