@@ -10,7 +10,7 @@ trusted enough in the end counts as found. Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotope.session import stored
@@ -25,6 +25,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: Tokens that may be identifiers: six characters or more with a digit.
 TOKEN = r"(?<![A-Za-z0-9._%+@/-])(?=[A-Za-z._%+@/-]*+[0-9])[A-Za-z0-9._%+@/-]{6,}+"
 
+PIECE = "struct<kind:int,value:string,gap:int,left:string,right:string>"
 #: Characters beside a token that are searched for its neighbours.
 REACH = 40
 STEPS = 3
@@ -33,62 +34,53 @@ DOUBT = 2.0
 TRUSTED = 0.7
 
 
-def spans(text: Column, pattern: str) -> Column:
-    """Finds of a pattern as an array of ``start``, ``end`` (in code points) and ``value``."""
+def _pieces(text: Column, number: int, pattern: str) -> Column:
+    """Finds of a pattern in text order: ``kind``, ``value``, ``gap`` (characters since
+    the find before) and, for tokens, the nearest words ``left`` and ``right``."""
+    gaps = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(values, F.split(text, pattern, -1), lambda v, gap: F.struct(F.length(gap).alias("gap"), v.alias("value")))
-    nothing = F.expr("struct(0 as at, cast(array() as array<struct<start:int,end:int,value:string>>) as found)")
-
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + piece["gap"]
-        end = start + F.length(piece["value"])
-        own = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(own)).alias("found"))
-
-    found = F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()), nothing, add, lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(nothing["found"])
+    sides = F.arrays_zip(values.alias("value"), gaps.alias("before"), F.slice(gaps, 2, 1 << 30).alias("after"))
+    none = F.lit(None).cast("string")
+    is_token = KINDS[number] == "context"
+    made = F.transform(
+        F.filter(sides, lambda s: s["value"].isNotNull()),
+        lambda s: F.struct(
+            F.lit(number).alias("kind"),
+            s["value"].alias("value"),
+            F.length(s["before"]).alias("gap"),
+            (F.lower(F.regexp_extract(F.right(s["before"], F.lit(REACH)), r"(\S+)\s*$", 1)) if is_token else none).alias("left"),
+            (F.lower(F.regexp_extract(F.left(s["after"], F.lit(REACH)), r"^\S*\s+(\S+)", 1)) if is_token else none).alias("right"),
+        ),
+    )
+    return F.when(text.rlike(pattern), made).otherwise(F.expr(f"cast(array() as array<{PIECE}>)"))
 
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _valid(kind: str, value: Column) -> Column:
+def _valid() -> Column:
+    """Whether a find of a fixed pattern keeps its kind's rules; tokens have none."""
+    value, kind = F.col("value"), F.col("kind")
     digits = F.length(_digits(value))
-    if kind == "ip":
-        return F.forall(F.split(value, r"\."), lambda part: F.regexp_replace(part, "^0+", "").rlike(r"^(?:|[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
-    if kind == "card":
-        return digits.between(12, 19) & F.call_function("luhn_check", _digits(value))
-    if kind == "phone":
-        return digits.between(9, 15)
-    return F.lit(True)
-
-
-def _finds(text: Column, number: int, pattern: str) -> Column:
-    valid = F.filter(spans(text, pattern), lambda s: _valid(KINDS[number], s["value"]))
-    return F.transform(valid, lambda s: F.struct(s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end")))
-
-
-def _pattern_finds(text: Column) -> Column:
-    """All valid finds of the fixed patterns, by start and kind."""
-    return F.array_sort(F.concat(*(_finds(text, i, pattern) for i, pattern in enumerate((EMAIL, IP, CARD, PHONE)))))
-
-
-def _tokens(text: Column) -> Column:
-    """Number-like tokens with the word on their left and right."""
-
-    def with_context(s: Column) -> Column:
-        before = F.substring(text, F.greatest(s["start"] - REACH, F.lit(0)) + 1, s["start"] - F.greatest(s["start"] - REACH, F.lit(0)))
-        after = F.substring(text, s["end"] + 1, F.lit(REACH))
-        return F.struct(
-            s["start"].alias("start"),
-            s["end"].alias("end"),
-            F.lower(s["value"]).alias("value"),
-            F.lower(F.regexp_extract(before, r"(\S+)\s*$", 1)).alias("left"),
-            F.lower(F.regexp_extract(after, r"^\S*\s+(\S+)", 1)).alias("right"),
-        )
-
-    return F.transform(spans(text, TOKEN), with_context)
+    low = F.forall(F.split(value, r"\."), lambda part: F.regexp_replace(part, "^0+", "").rlike(r"^(?:|[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
+    card = digits.between(12, 19) & F.call_function("luhn_check", _digits(value))
+    return F.when(kind == 1, low).when(kind == 2, card).when(kind == 3, digits.between(9, 15)).otherwise(True)
+
+
+def _spans(finds: DataFrame) -> DataFrame:
+    """One row per valid find, with ``start`` and ``end`` in code points, and for
+    tokens whether a fixed pattern has found them too (``seed``)."""
+    each = finds.select("row", F.posexplode("pieces").alias("at", "piece")).select("row", "at", "piece.*")
+    so_far = Window.partitionBy("row", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.length("value")).over(so_far)
+    each = each.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).where(_valid())
+    order = Window.partitionBy("row").orderBy("start", "kind")
+    fixed = F.col("kind") < 4
+    earlier = F.max(F.when(fixed, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, 0)) > F.col("start")
+    later = F.min(F.when(fixed, F.col("start"))).over(order.rowsBetween(0, Window.unboundedFollowing)) < F.col("end")
+    seed = F.coalesce(earlier, F.lit(False)) | F.coalesce(later, F.lit(False))
+    return each.select("row", "kind", "start", "end", F.lower("value").alias("value"), "left", "right", seed.alias("seed"))
 
 
 def trusted_tokens(tokens: DataFrame, steps: int = STEPS) -> DataFrame:
@@ -126,22 +118,24 @@ def scan_personal_data(documents: DataFrame) -> DataFrame:
     ``base_sha256`` over the patterns' spans alone, to compare runs.
     """
     text = F.coalesce("text", F.lit(""))
-    found = documents.select("doc_id", text.alias("text")).select("doc_id", _pattern_finds(F.col("text")).alias("base"), _tokens(F.col("text")).alias("tokens"))
-    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "pattern_finds")
-
-    overlaps = F.exists("base", lambda b: (b["start"] < F.col("t.end")) & (F.col("t.start") < b["end"]))
-    tokens = found.select("row", "base", F.explode("tokens").alias("t")).select("row", "t.*", overlaps.alias("seed"))
-    span = F.struct(F.col("start"), F.lit(4).alias("kind"), F.col("end"))
-    more = tokens.where("not seed").join(trusted_tokens(tokens), "value").groupBy("row").agg(F.collect_list(span).alias("more"))
+    pieces = F.concat(*(_pieces(F.col("text"), i, pattern) for i, pattern in enumerate((EMAIL, IP, CARD, PHONE, TOKEN))))
+    finds = documents.select("doc_id", text.alias("text")).select("doc_id", pieces.alias("pieces"))
+    finds = stored(finds.withColumn("row", F.monotonically_increasing_id()), "pattern_finds")
+    spans = stored(_spans(finds), "spans")
+
+    tokens = spans.where("kind = 4")
+    by_context = tokens.where("not seed").join(trusted_tokens(tokens), "value").select("row", "start", "kind", "end")
+    found = spans.where("kind < 4").select("row", "start", "kind", "end").union(by_context)
+    found = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("found"))
+    every = F.coalesce("found", F.expr("cast(array() as array<struct<start:bigint,kind:int,end:bigint>>)"))
+    out = finds.select("row", "doc_id").join(found, "row", "left").select("doc_id", every.alias("found"))
 
     def count(number: int) -> Column:
-        return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long")
+        return F.size(F.filter("found", lambda s: s["kind"] == number)).cast("long")
 
-    every = F.array_sort(F.concat("base", F.coalesce("more", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)"))))
-    return found.join(more, "row", "left").select(
+    return out.select(
         "doc_id",
-        *(count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:4])),
-        (F.size(every) - F.size("base")).cast("long").alias("n_context"),
-        F.sha2(_named(F.col("base")), 256).alias("base_sha256"),
-        _named(every).alias("spans"),
+        *(count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)),
+        F.sha2(_named(F.filter("found", lambda s: s["kind"] < 4)), 256).alias("base_sha256"),
+        _named(F.col("found")).alias("spans"),
     )
