@@ -33,6 +33,8 @@ DEPTH = 6
 MIN_SHARE = 2e-5
 #: Divergence, in bits over all its occurrences per million positions, from which a context is kept.
 MIN_GAIN = 3.0
+#: Bits that a context has to gain in any case, about what it takes to describe it.
+LEAST_GAIN = 50.0
 #: Occurrences that the shorter context's prediction counts for in the smoothing.
 SMOOTHING = 3.0
 #: Stands before and after each text; no UTF-8 text holds this byte.
@@ -134,7 +136,7 @@ def build_tree(contexts: dict[tuple[int, int], np.ndarray]) -> Tree:
         seen = counts > 0
         gain = (counts[seen] * np.log2(counts[seen] / n / shorter[seen])).sum()
         chances[length, key] = (counts + SMOOTHING * shorter) / (n + SMOOTHING)
-        if gain * 1e6 >= MIN_GAIN * total:
+        if gain >= max(LEAST_GAIN, MIN_GAIN * total / 1e6):
             kept.update((i, key & ((1 << 8 * i) - 1)) for i in range(1, length + 1))
 
     # With all beginnings of its contexts as states, one state and the next byte determine the next state.
