@@ -85,7 +85,7 @@ def read_page(text: str) -> Page:
     parts: list[str] = []
     containers: list[Container] = []
     #: Open elements: tag, path, first block, and whether it or one around it is aside.
-    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
+    stack: list[tuple[str, str, int, bool]] = [("", ">body", 0, False)]
     linked = 0
 
     def end_block() -> None:
@@ -143,7 +143,9 @@ def read_page(text: str) -> Page:
             at = end.end() if end else len(text)
             continue
         if not m[3].endswith("/") or tag in BLOCKS:
-            stack.append((tag, f"{stack[-1][1]}>{name}", len(blocks), stack[-1][3] or aside))
+            # Both tags may be left out, so they make no difference to a path.
+            path = stack[-1][1] if tag in ("html", "body") else f"{stack[-1][1]}>{name}"
+            stack.append((tag, path, len(blocks), stack[-1][3] or aside))
     add(text[at:])
     while len(stack) > 1:
         close()

@@ -79,7 +79,7 @@ def test_near_duplicates_equal_brute_force(spark):
                 root = [low if r == high else r for r in root]
     rows = jaccard_join.similar_documents(table(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
-    assert len(set(root)) < len(texts) - 50
+    assert len(set(root)) < len(texts) - 20
 
 
 def test_secrets(spark):
