@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 # Fixed-point units per coordinate unit (12 decimal places).
 SCALE = 10**12
+# Coordinates from here on don't fit into a long of such units.
+FARTHEST = 9.2e6
 
 
 def fixed(x: Column) -> Column:
-    """Coordinate as a long count of 1e-12 units."""
-    return F.round(x.cast("double") * float(SCALE)).cast("long")
+    """Coordinate as a long count of 1e-12 units; NULL if it is far outside any grid."""
+    x = x.cast("double")
+    return F.round(F.when(F.abs(x) < FARTHEST, x) * float(SCALE)).cast("long")
 
 
 def units(d: Decimal) -> int:
@@ -38,7 +41,8 @@ def with_closed_range(df: DataFrame, lo: str, hi: str, x: Column, d: Column) ->
     xu, m = f"{hi}__u", f"{hi}__m"
     df = df.withColumn(xu, fixed(x))
     df = df.withColumn(m, F.pmod(F.col(xu), d))
-    df = df.withColumn(hi, ((F.col(xu) - F.col(m)) / d).cast("long").cast("int"))
+    index = (F.col(xu) - F.col(m)) / d
+    df = df.withColumn(hi, F.when(F.abs(index) < 2**31 - 1, index).cast("int"))
     return df.withColumn(lo, F.when(F.col(m) == 0, F.col(hi) - 1).otherwise(F.col(hi)).cast("int")).drop(xu, m)
 
 

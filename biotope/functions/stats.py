@@ -63,7 +63,7 @@ def round2(x: Column) -> Column:
     The double is first widened to an exact decimal, so the rounding acts on
     its shortest decimal text (1.005 becomes 1.01) rather than on binary.
     """
-    safe = F.when(~F.isnan(x) & (F.abs(x) < F.lit(1e15)), x)
+    safe = F.when(~F.isnan(x), x)
     return F.round(safe.cast("decimal(38,12)"), 2).cast(STAT_DECIMAL)
 
 

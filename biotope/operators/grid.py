@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from biotope.functions.gridmath import floor_div_value, units, with_closed_range
 
-# Upper bound on catalogue rows read as parameters.
-MAX_GRIDS = 256
-
 
 @dataclass(frozen=True)
 class GridSpec:
@@ -83,9 +80,7 @@ def read_specs(grids: DataFrame, grid: int | Sequence[int] | None = None, compat
     if grid is not None:
         ids = [grid] if isinstance(grid, int) else list(grid)
         df = df.where(F.col("grid_id").isin(ids))
-    rows = df.orderBy("grid_id").limit(MAX_GRIDS + 1).collect()
-    if len(rows) > MAX_GRIDS:
-        raise ValueError(f"grid catalogue has more than {MAX_GRIDS} grids")
+    rows = df.orderBy("grid_id").collect()
     specs = [spec_from_row(r, compat_bounds) for r in rows]
     if grid is not None and not specs:
         raise ValueError(f"grid {grid} is not in the catalogue")
@@ -168,7 +163,7 @@ def points_to_cells(
     g = with_grids(valid, specs)
     g = with_closed_range(g, "_cxl", "_cxh", F.col(x), F.col("dxu"))
     g = with_closed_range(g, "_ryl", "_ryh", F.col(y), F.col("dyu"))
-    g = g.select(
+    g = g.where(F.col("_cxh").isNotNull() & F.col("_ryh").isNotNull()).select(
         *cols,
         "grid_id",
         "c0",

@@ -25,7 +25,7 @@ def equal_width_histogram(
     bucket with its count, min and max.
 
     The range per group is a one-row-per-group aggregate (a handful of
-    groups such as measure names) broadcast back to the values.
+    groups such as measure names) joined back to the values.
     """
     groups = list(groups)
     vals = df.where(F.col(value).isNotNull()).withColumn(
@@ -37,7 +37,7 @@ def equal_width_histogram(
     span = F.col("_hi") - F.col("_lo")
     raw = F.floor((F.col("_u") - F.col("_lo")) * buckets / span) + 1
     bucket = F.when(span == 0, F.lit(1)).otherwise(F.least(raw, F.lit(buckets))).cast("int")
-    placed = keyed.join(F.broadcast(bounds), gkeys).withColumn("bucket", bucket)
+    placed = keyed.join(bounds, gkeys).withColumn("bucket", bucket)
     out = placed.groupBy(*gkeys, "bucket").agg(
         F.count(F.lit(1)).alias(count_name),
         F.min(F.col(value)).cast("double").alias("min_value"),

@@ -10,6 +10,8 @@ bucket-count table (one row per bucket) is ever ordered in one place.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +39,12 @@ def global_rank(
         offsets = offsets.withColumn("_total", F.sum("_cnt").over(Window.partitionBy(*partition)))
     offsets = offsets.drop("_cnt")
     local = Window.partitionBy(*partition, *bcols).orderBy(*order)
-    ranked = b.join(offsets, partition + bcols).withColumn(name, (F.col("_off") + F.row_number().over(local)).cast("long"))
+    # Rows without a value in a key have a place in the order too.
+    keys = partition + bcols
+    offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in keys})
+    same = reduce(and_, (b[c].eqNullSafe(offsets[f"_of_{c}"]) for c in keys))
+    placed = b.join(offsets, same).drop(*(f"_of_{c}" for c in keys))
+    ranked = placed.withColumn(name, (F.col("_off") + F.row_number().over(local)).cast("long"))
     out = ranked.drop(*bcols, "_off")
     if with_total:
         out = out.withColumnRenamed("_total", f"{name}_total")

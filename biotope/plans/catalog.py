@@ -18,7 +18,6 @@ from biotope.operators.grid import points_to_cells
 from biotope.operators.records import (
     BLANKED_COLUMNS,
     RANKS,
-    first_arrivals,
     georeferenced,
     has_point,
     lineage_of_most_frequent,
@@ -37,11 +36,12 @@ from biotope.operators.taxonomy import (
     taxon_rollup,
 )
 from biotope.plans.inputs import Inputs
+from biotope.sources.sinks import write_run
 
 
 def species_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct seven-rank lineages with their record counts."""
-    return Inputs(spark, base_dir).catalog.select(*RANKS, "records")
+    return write_run(Inputs(spark, base_dir).catalog.select(*RANKS, "records"), "species")
 
 
 def species_surrogate_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,13 +64,15 @@ def assign_species_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every deduplicated record with its lineage's species id."""
     inp = Inputs(spark, base_dir)
     ids = species_surrogate_id(inp.catalog)
-    return assign_species_id(inp.occ.select("record_id", *RANKS), ids).select("record_id", "species_id")
+    assigned = assign_species_id(inp.occ.select("record_id", *RANKS), ids).select("record_id", "species_id")
+    # The record id splits the many records of a common species among tasks.
+    return write_run(assigned, "occurrence_species", cluster_by=["species_id", "record_id"])
 
 
 def rank_catalog_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven ranks with their level sizes and available grids."""
     inp = Inputs(spark, base_dir)
-    return rank_catalog(inp.occ, inp.grids).select("id", "rank_column", "level_size", "available_grids")
+    return write_run(rank_catalog(inp.occ, inp.grids).select("id", "rank_column", "level_size", "available_grids"), "ranks")
 
 
 def taxon_children_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,16 +158,10 @@ def select_variables(spark: SparkSession, base_dir: str) -> DataFrame:
     return species.unionByName(bins)
 
 
-def dedup_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First-arrived version of every record id."""
-    rec = first_arrivals(Inputs(spark, base_dir).records)
-    return rec.select("record_id", "batch_no", "loaded_at", "updated_on", "species")
-
-
 def project_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned occurrence table's kept columns and point flag."""
     occ = Inputs(spark, base_dir).occ
-    return occ.select("record_id", *RANKS, "event_date", "project", has_point().alias("has_point"))
+    return write_run(occ.select("record_id", *RANKS, "event_date", "project", has_point().alias("has_point")), "occurrences")
 
 
 def blank_nulls(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def build_warehouse(lines: DataFrame, columns: DataFrame, prefix: str = "") -> D
     raw = write_table(raw, prefix + "raw_records", cluster_by=["record_id"])
     occ = blank_columns(raw)
     ids = write_table(species_surrogate_id(species_catalog(occ)), prefix + "species", cluster_by=["species_id"])
-    write_table(assign_species_id(occ, ids), prefix + "occurrences", cluster_by=["species_id"])
+    write_table(assign_species_id(occ, ids), prefix + "occurrences", cluster_by=["species_id", "record_id"])
     return labelled.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))
 
 

@@ -67,14 +67,15 @@ class Inputs:
 
     @cached_property
     def all_specs(self) -> list[GridSpec]:
-        """The grid catalogue as parameters, read once."""
+        """The whole grid catalogue as parameters, read once."""
         return read_specs(self.grids)
 
     def specs(self, grid: int | list[int] | None = None) -> list[GridSpec]:
+        """The chosen grids of the catalogue (default: all) as parameters."""
         if grid is None:
             return self.all_specs
         ids = [grid] if isinstance(grid, int) else list(grid)
-        chosen = [s for s in self.all_specs if s.grid_id in ids]
+        chosen = read_specs(self.grids, ids)
         if len(chosen) != len(set(ids)):
             raise ValueError(f"grid {grid} is not in the catalogue")
         return chosen

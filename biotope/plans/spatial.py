@@ -12,7 +12,7 @@ from biotope.operators.presence import items_in_cells as present_items
 from biotope.operators.records import RANKS, georeferenced, lineage_of_most_frequent, most_frequent_species
 from biotope.operators.spatial import area_cells, locate_points, region_cells
 from biotope.plans.inputs import Inputs
-from biotope.sources.sinks import read_table, table_path, write_json_lines
+from biotope.sources.sinks import read_table, run_path, write_json_lines
 
 GRID = 1
 
@@ -164,7 +164,7 @@ def presence_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     specs = inp.all_specs
     presence = as_presence(species_cells(inp.occ, specs), bin_cells(inp.pixels, inp.bins, specs))
-    path = table_path(spark, "presence")
+    path = run_path(spark, "presence")
     write_presence(presence, path)
     stored = read_table(spark, "presence", path)
     return stored.groupBy("grid_id", "kind").agg(

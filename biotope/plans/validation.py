@@ -18,7 +18,7 @@ from biotope.operators.validation import TEST, TRAIN, cell_folds, fold_cell_scor
 from biotope.plans.inputs import Inputs, NicheInputs, reuse
 from biotope.plans.niche import MIN_CELLS, decile_of
 from biotope.plans.spatial import _taxon_group_cells
-from biotope.sources.sinks import table_path, write_table
+from biotope.sources.sinks import run_path, write_run, write_table
 
 K = 5
 SEED = 42
@@ -83,7 +83,7 @@ def species_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fold table of the standard target on grid 1, written and read back."""
     cv = CrossValidation(spark, base_dir)
     table = fold_table(cv.folds, cv.k).select("cell", "fold", "split", "is_target")
-    return write_table(table, "folds_species", cluster_by=["fold", "cell"])
+    return write_run(table, "folds_species", cluster_by=["fold", "cell"])
 
 
 def taxon_group_folds(spark: SparkSession, base_dir: str, region: int = 1) -> DataFrame:
@@ -97,7 +97,7 @@ def taxon_group_folds(spark: SparkSession, base_dir: str, region: int = 1) -> Da
     )
     folds = cell_folds(target, universe, K, SEED)
     table = fold_table(folds, K).select("cell", "fold", "split", "is_target")
-    return write_table(table, "folds_taxon_group", cluster_by=["fold", "cell"])
+    return write_run(table, "folds_taxon_group", cluster_by=["fold", "cell"])
 
 
 def training_cells(spark: SparkSession, base_dir: str, divisor: int = 101) -> DataFrame:
@@ -172,7 +172,7 @@ def decile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     written first, the report is computed from it and stored, and the fold
     table this job wrote is removed at the end."""
     cv = CrossValidation(spark, base_dir)
-    fold_path = table_path(spark, "folds_decile_report")
+    fold_path = run_path(spark, "folds_decile_report")
     stored = write_table(cv.folds, "folds_decile_report", path=fold_path)
     cv.folds = stored
     cv.counts = fold_counts(cv.ni.target, cv.ni.covariates, stored, cv.universe_cells, cv.k)
@@ -181,7 +181,7 @@ def decile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     report = cv.bounds().join(cv.recall(), ["grid_id", "fold", "decile"]).select(
         "fold", "decile", "max_score", "min_score", "sum_score", "avg_score", "tp", "fn", "unscored", "recall"
     )
-    result = write_table(report, "decile_report")
+    result = write_run(report, "decile_report")
     _drop_folder(spark, fold_path)
     return result
 

@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One field: a quoted run (doubled quotes allowed) or bare text.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# One field: a quoted run (doubled quotes allowed) or bare text. It never gives
+# characters back, so a field of any length takes linear time and no stack.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 # A whole line made of fields separated by commas.
-LINE = rf"^{FIELD}(?:,{FIELD})*$"
-# A comma followed by an even number of quotes lies outside any quoted field.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+LINE = rf"^{FIELD}(?:,{FIELD})*+$"
+# With a comma put before the line, each field follows one.
+NEXT_FIELD = rf",({FIELD})"
 
 
 def column_order(columns: DataFrame) -> list[str]:
@@ -42,7 +43,7 @@ def _unquote(field: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Array of unquoted field texts, or NULL when the line breaks the
     grammar."""
-    parts = F.split(line, SEPARATOR, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(NEXT_FIELD), F.lit(1))
     return F.when(line.rlike(LINE), F.transform(parts, _unquote))
 
 

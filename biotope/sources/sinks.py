@@ -9,6 +9,7 @@ write replaces the whole table, so re-running a job leaves the same table.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,17 @@ def write_table(
     return spark.read.parquet(target)
 
 
+def write_run(df: DataFrame, name: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a table in a folder of this run's own, below the warehouse
+    folder, and return the stored table. Later runs leave it as it is."""
+    return write_table(df, name, cluster_by=cluster_by, path=run_path(df.sparkSession, name))
+
+
+def run_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's version of table ``name``."""
+    return f"{table_path(spark, name)}/run-{uuid.uuid4().hex}"
+
+
 def read_table(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(path or table_path(spark, name))
 
@@ -64,7 +76,7 @@ def write_json_lines(df: DataFrame, name: str, path: str | None = None) -> str:
     """Write one JSON document per row (the single string column ``doc``,
     or every column as an object) and return the folder."""
     spark = df.sparkSession
-    target = path or table_path(spark, name)
+    target = path or run_path(spark, name)
     if df.columns == ["doc"]:
         df.write.mode("overwrite").text(target)
     else:
