@@ -160,10 +160,14 @@ def points_to_cells(
     valid = points.where(
         F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y))
     )
+    # Points far outside every grid go first: the cell arithmetic can't hold their coordinates.
+    west, east = min(s.c0 * s.dx for s in specs), max((s.c1 + 1) * s.dx for s in specs)
+    south, north = min(s.r0 * s.dy for s in specs), max((s.r1 + 1) * s.dy for s in specs)
+    valid = valid.where(F.col(x).between(float(west) - 1, float(east) + 1) & F.col(y).between(float(south) - 1, float(north) + 1))
     g = with_grids(valid, specs)
     g = with_closed_range(g, "_cxl", "_cxh", F.col(x), F.col("dxu"))
     g = with_closed_range(g, "_ryl", "_ryh", F.col(y), F.col("dyu"))
-    g = g.where(F.col("_cxh").isNotNull() & F.col("_ryh").isNotNull()).select(
+    g = g.select(
         *cols,
         "grid_id",
         "c0",
