@@ -69,8 +69,8 @@ def _schedule(documents: DataFrame, weights: Sequence[int], max_repeats: int, se
     sent = stored(sent.select("doc_id", "source_id", "size", finish.alias("finish")), "finish_times")
     span = F.least(F.floor(F.col("finish") * TIME_RANGES), F.lit(TIME_RANGES * (max_repeats + 1))).cast("int")
     queue = running_total(sent, "size", "position", ["finish", "source_id", "doc_id"], span)
-    total = targets.agg(F.sum("source_size").alias("total"))
-    mix = queue.crossJoin(F.broadcast(total)).where(F.col("position") + F.col("size") <= F.col("total"))
+    total = targets.agg(F.sum("source_size")).first()[0] or 0
+    mix = queue.where(F.col("position") + F.col("size") <= total)
     return sizes, mix.select(F.col("doc_id").alias("taken_id"), "position")
 
 
