@@ -72,7 +72,7 @@ def _is_aside(tag: str, attributes: str) -> tuple[bool, str]:
     names = f"{found.get('class', '')} {found.get('id', '')}".lower()
     aside = tag in ASIDE or "hidden" in found or found.get("aria-hidden", "").lower() == "true" or found.get("role", "").lower() in ASIDE_ROLES
     # Numbers in classes differ from page to page; without them the paths of a host's pages agree.
-    general = ".".join(sorted({re.sub(r"\d+", "", c) for c in found.get("class", "").lower().split()} - {""}))
+    general = ".".join(sorted({re.sub(r"[-_]*\d+", "", c) for c in found.get("class", "").lower().split()} - {""}))
     aside = aside or tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(WORDS.findall(names))
     return aside, f"{tag}.{general}" if general else tag
 
