@@ -18,18 +18,20 @@ is size-aware:
   cost, counted over all documents.
 
 Candidates are then compared exactly on their whole texts, in blocks of bounded
-size. For sets up to the boundary no link can be missed. Above it a pair right
+size. Long lists come first, as most sets of a large group of near copies find
+each other on their first list. Sets known to be connected are never compared
+again, and others only if their sketches share enough. For sets up to the boundary no link can be missed. Above it a pair right
 at the threshold goes unseen with a chance of about 1 in 10 million, because
 its sketches share nothing usable; more similar pairs are safer still.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotope.llm.components import connected_components
@@ -44,8 +46,14 @@ FREQUENT_SKETCH = 12
 LONG_LIST = 16
 #: Share of frequent shingles in a sketch from which long lists are scanned too.
 FREQUENT_SHARE = 0.3
-#: Members of a long list compared in one block.
-BLOCK = 1024
+#: Share of two sketches that linked sets have in common. The smallest common
+#: part of full sketches, 19 of 48, is missed about once in 20 million links.
+COMMON_SHARE = 0.39
+#: Members of a list compared in one block, and their shingles in all.
+BLOCK = 2048
+BLOCK_SHINGLES = 4_000_000
+#: What names a block.
+NAME = ["kind", "key", "i", "j"]
 #: Size of the broadcast filter that keeps unneeded texts out of the shuffle.
 SLOTS = 1 << 20
 
@@ -72,30 +80,25 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Ids and shingle sets of one block after another; rows come sorted by block."""
-    now, ids, sets = None, [], []
+def _blocks(batches: Iterator[pa.RecordBatch], members: Callable[[pa.RecordBatch], Iterable[tuple]]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Name and members of one block after another; rows come sorted by block."""
+    now, inside = None, []
     for batch in batches:
-        blocks = list(zip(*(batch.column(i).to_pylist() for i in range(4))))
-        for block, doc, s in zip(blocks, batch.column(4).to_pylist(), shingle_sets(batch.column(5))):
-            if block != now:
-                if len(ids) > 1:
-                    yield np.array(ids), sets
-                now, ids, sets = block, [], []
-            ids.append(doc)
-            sets.append(s)
-    if len(ids) > 1:
-        yield np.array(ids), sets
-
-
-def links_within(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect the sets of a block as all its links do.
-
-    Counts shared shingles for all pairs at once by a matrix product over the
-    shingles that several sets have.
-    """
-    sizes = np.array([len(s) for s in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
+        names = zip(*(batch.column(i).to_pylist() for i in range(len(NAME))))
+        for name, member in zip(names, members(batch)):
+            if name != now:
+                if len(inside) > 1:
+                    yield now, inside
+                now, inside = name, []
+            inside.append(member)
+    if len(inside) > 1:
+        yield now, inside
+
+
+def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements every two sets share, by a matrix product over the
+    elements that several sets have."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = copies[column] > 1
     owners, column = owners[common], column[common]
@@ -109,6 +112,13 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
         part = np.zeros((len(sets), min(width, int(column[-1]) + 1 - left)), np.float32)
         part[owners[a:b], column[a:b] - left] = 1
         shared += part @ part.T
+    return shared
+
+
+def links_within(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect the sets of a block as all its links do."""
+    sizes = np.array([len(s) for s in sets])
+    shared = _shared_counts(sets)
     root = np.arange(len(sets))
     out = []
     for i in range(len(sets)):
@@ -122,8 +132,9 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: list[tuple[int, int]] = []
-    for ids, sets in _blocks(batches):
-        found += links_within(ids, sets)
+    for _, inside in _blocks(batches, lambda batch: zip(batch.column(4).to_pylist(), shingle_sets(batch.column(5)))):
+        ids, sets = zip(*inside)
+        found += links_within(np.array(ids), list(sets))
         if len(found) > 10_000:
             yield _links(found)
             found = []
@@ -135,6 +146,24 @@ def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def _sketch_members(batch: pa.RecordBatch) -> Iterator[tuple]:
+    sketches = batch.column(7)
+    ends = np.cumsum(sketches.value_lengths().to_numpy())
+    return zip(*(batch.column(i).to_pylist() for i in (4, 5, 6)), np.split(sketches.flatten().to_numpy(), ends[:-1]))
+
+
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each block that may be linked to one of another component."""
+    for name, inside in _blocks(batches, _sketch_members):
+        ids, components, sizes, sketches = zip(*inside)
+        component, n = np.array(components), np.array(sizes)
+        least, most = np.minimum.outer(n, n), np.maximum.outer(n, n)
+        fits = (_shared_counts(list(sketches)) >= COMMON_SHARE * np.minimum(least, SKETCH)) & (4 * least >= 3 * most)
+        left = np.array(ids)[(fits & (component[:, None] != component)).any(axis=1)]
+        types = (pa.int32(), pa.int64(), pa.int32(), pa.int32())
+        yield pa.RecordBatch.from_arrays([*(pa.array([x] * len(left), t) for x, t in zip(name, types)), pa.array(left, pa.int64())], names=[*NAME, "doc_id"])
+
+
 def best_boundary(costs: dict[int, tuple[int, int]]) -> int:
     """Largest size handled by subsets, for the least total cost.
 
@@ -153,7 +182,8 @@ def _similar_size(a: Column, b: Column) -> Column:
 
 
 def _candidate_lists(sets: DataFrame) -> DataFrame:
-    """Lists of sets that may be linked: ``kind``, ``key``, ``doc_id``, ``n``, ``members``."""
+    """Lists of sets that may be linked: ``kind``, ``key``, ``doc_id``, ``n``, ``members``
+    and ``frequent``, how many shingles of the set's sketch may be in long lists."""
     postings = sets.where("n > 1").select("doc_id", "n", F.posexplode("sketch").alias("at", "key"))
     lengths = postings.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
     shared = stored(postings.join(lengths.where("members > 1"), "key"), "postings")
@@ -168,40 +198,78 @@ def _candidate_lists(sets: DataFrame) -> DataFrame:
     pairs = F.expr("flatten(transform(sequence(1, size(h) - 1), i -> transform(slice(h, i + 1, size(h)), y -> xxhash64(h[i - 1], y))))")
     light = light.select("doc_id", "n", head.alias("h")).where("size(h) > 1").select("doc_id", "n", F.explode(pairs).alias("key"))
     subset_lengths = light.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    light = light.join(subset_lengths, "key").select(F.lit(0).alias("kind"), "key", "doc_id", "n", "members")
+    light = light.join(subset_lengths, "key").select(F.lit(0).alias("kind"), "key", "doc_id", "n", "members", F.lit(SKETCH).cast("long").alias("frequent"))
 
-    heavy = shared.where(4 * F.col("n") > 3 * limit)
-    frequent = F.count(F.when(F.col("members") > LONG_LIST, 1)) >= FREQUENT_SHARE * F.least(F.first("n"), F.lit(SKETCH))
-    common = heavy.groupBy("doc_id").agg(frequent.alias("common")).where("common").select("doc_id")
-    short = heavy.where(F.col("members") <= LONG_LIST)
-    long = heavy.where((F.col("members") > LONG_LIST) & (F.col("at") < FREQUENT_SKETCH)).join(common, "doc_id", "left_semi")
-    heavy = short.union(long.select(short.columns)).select(F.lit(limit + 1).alias("kind"), "key", "doc_id", "n", "members")
-    return light.union(heavy)
+    frequent = F.count_if(F.col("members") > LONG_LIST).over(Window.partitionBy("doc_id"))
+    heavy = shared.where(4 * F.col("n") > 3 * limit).withColumn("frequent", frequent)
+    common = F.col("frequent") >= FREQUENT_SHARE * F.least("n", F.lit(SKETCH))
+    heavy = heavy.where((F.col("members") <= LONG_LIST) | (common & (F.col("at") < FREQUENT_SKETCH)))
+    return light.union(heavy.select(F.lit(limit + 1).alias("kind"), "key", "doc_id", "n", "members", "frequent"))
 
 
-def _candidate_blocks(lists: DataFrame) -> DataFrame:
+def _list_blocks(lists: DataFrame) -> DataFrame:
     """Blocks of sets to compare: four columns that name the block, and ``doc_id``.
 
-    Short lists give pairs, each kept once however many lists it is in; the
-    pairs of one set form a block. Long lists are cut into chunks of about
-    ``BLOCK`` sets, and every two chunks form a block.
+    Lists are cut into chunks, and every two chunks form a block. A list whose
+    sets all belong to one component has nothing left to compare.
+    """
+    chunks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    open_lists = lists.groupBy("kind", "key").agg(chunks.alias("g"), F.min("component").alias("low"), F.max("component").alias("high"))
+    cut = lists.join(open_lists.where("low < high"), ["kind", "key"])
+    cut = cut.withColumn("c", F.pmod(F.xxhash64("doc_id"), F.col("g")).cast("int"))
+    cut = cut.withColumn("d", F.explode(F.sequence(F.lit(0), F.col("g") - 1)))
+    return cut.select("kind", "key", F.least("c", "d").alias("i"), F.greatest("c", "d").alias("j"), "doc_id", "component", "n")
+
+
+def _pair_blocks(lists: DataFrame) -> DataFrame:
+    """Blocks of a set and its possible partners from short lists.
+
+    Each pair is kept once however many lists it is in, and only if these and
+    the frequent shingles of both sets could make up a link.
     """
-    short = lists.where(F.col("members") <= LONG_LIST)
-    other = short.select("kind", "key", F.col("doc_id").alias("b"), F.col("n").alias("m"))
-    pairs = (
-        short.join(other, ["kind", "key"])
-        .where((F.col("doc_id") < F.col("b")) & _similar_size(F.col("n"), F.col("m")) & (F.greatest("n", "m") >= F.col("kind")))
-        .select(F.col("doc_id").alias("a"), "b")
-        .distinct()
-    )
+    other = lists.select("kind", "key", *(F.col(x).alias(y) for x, y in (("doc_id", "b"), ("n", "m"), ("component", "other"), ("frequent", "f"))))
+    fits = (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other")) & _similar_size(F.col("n"), F.col("m"))
+    pairs = lists.join(other, ["kind", "key"]).where(fits & (F.greatest("n", "m") >= F.col("kind")))
+    most = F.count(F.lit(1)) + F.max(F.least("frequent", "f"))
+    pairs = pairs.groupBy(F.col("doc_id").alias("a"), "b").agg(most.alias("most"), F.first(F.least("n", "m", F.lit(SKETCH))).alias("size"))
+    pairs = pairs.where(F.col("most") >= COMMON_SHARE * F.col("size"))
     around = pairs.select("a", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    around = around.select(F.lit(-1).alias("kind"), F.col("a").alias("key"), F.lit(0).alias("i"), F.lit(0).alias("j"), "doc_id")
+    return around.select(F.lit(-1).alias("kind"), F.col("a").alias("key"), F.lit(0).alias("i"), F.lit(0).alias("j"), "doc_id")
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*NAME).sortWithinPartitions(*NAME)
+
+
+def _links_in(blocks: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links within blocks, by the whole texts of their members."""
+    blocks = stored(blocks.select(*NAME, "doc_id"), "candidate_blocks")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    needed = F.broadcast(blocks.select(slot.alias("slot")).distinct())
+    texts = docs.withColumn("slot", slot).join(needed, "slot", "left_semi").drop("slot")
+    rows = blocks.join(texts, "doc_id").select(*NAME, "doc_id", "text")
+    return _by_block(rows).mapInArrow(_compare, "a long, b long")
+
 
-    chunks = F.ceil(F.col("members") / BLOCK).cast("int")
-    long = lists.where(F.col("members") > LONG_LIST).withColumn("g", chunks)
-    long = long.withColumn("c", F.pmod(F.xxhash64("doc_id"), F.col("g")).cast("int"))
-    long = long.withColumn("d", F.explode(F.sequence(F.lit(0), F.col("g") - 1)))
-    return around.union(long.select("kind", "key", F.least("c", "d").alias("i"), F.greatest("c", "d").alias("j"), "doc_id"))
+def _components(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all distinct sets that are linked to others."""
+    lists = stored(_candidate_lists(sets), "candidate_lists")
+    long, short = lists.where(F.col("members") > LONG_LIST), lists.where(F.col("members") <= LONG_LIST)
+
+    first = long.groupBy("doc_id").agg(F.min(F.struct("kind", "key", "n")).alias("list")).select("doc_id", "list.*")
+    found = connected_components(_links_in(_list_blocks(first.withColumn("component", F.col("doc_id"))), docs))
+
+    def placed(some: DataFrame) -> DataFrame:
+        known = found.withColumnRenamed("node", "doc_id")
+        return some.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+    def joined(links: DataFrame) -> DataFrame:
+        return connected_components(found.toDF("a", "b").union(links))
+
+    sketches = _list_blocks(placed(long)).join(sets.select("doc_id", "sketch"), "doc_id")
+    likely = _by_block(sketches.select(*NAME, "doc_id", "component", "n", "sketch")).mapInArrow(_likely, "kind int, key long, i int, j int, doc_id long")
+    found = joined(_links_in(likely, docs))
+    return joined(_links_in(_pair_blocks(placed(short)), docs))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -221,15 +289,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     sets = profiles.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
     sets = stored(sets.withColumnRenamed("n_shingles", "n"), "distinct_sets")
 
-    blocks = stored(_candidate_blocks(_candidate_lists(sets)), "candidate_blocks")
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
-    needed = F.broadcast(blocks.select(slot.alias("slot")).distinct())
-    texts = docs.withColumn("slot", slot).join(needed, "slot", "left_semi").drop("slot")
-    name = ["kind", "key", "i", "j"]
-    rows = blocks.join(texts, "doc_id").select(*name, "doc_id", "text")
-    links = rows.repartition(*name).sortWithinPartitions(*name).mapInArrow(_compare, "a long, b long")
-    found = connected_components(links)
-
+    found = _components(sets, docs)
     representatives = sets.select(F.col("n").alias("n_shingles"), "set_a", "set_b", F.col("doc_id").alias("node"))
     grouped = profiles.drop("sketch").join(representatives, key, "left").join(found, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
