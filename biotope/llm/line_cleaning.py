@@ -23,7 +23,14 @@ SYMBOLS = "#*$%&|<>"
 #: Characters that separate the entries of a menu or breadcrumb line.
 SEPARATORS = "|»›•·→"
 #: The end of a sentence or clause, before closing quotes and brackets.
-SENTENCE_END = re.compile(r"[.!?…:;]+[\"'”’»)\]]*(?:\s|$)|[。！？]")
+SENTENCE_END = re.compile(
+    r"[.!?…:;]+[\"'”’»)\]]*(?:\s|$)|[。！？｡．]"
+    # Greek, Armenian, Hebrew, Arabic and Urdu, Syriac, the scripts of India, Tibetan, Burmese, Ethiopic, Khmer, Mongolian, Ol Chiki, Meetei.
+    r"|[\u037E\u0589\u055C\u055E\u05C3\u061B\u061D-\u061F\u06D4\u0700-\u0702\u0964\u0965\u0DF4\u0F0D-\u0F12\u104A\u104B"
+    r"\u1362\u1367\u1368\u17D4\u17D5\u1803\u1809\u1C7E\u1C7F\uABEB]"
+)
+#: Letters of Thai, Lao, Tai Le, New Tai Lue and Tai Viet, which mark no sentence ends.
+UNMARKED = re.compile(r"[\u0E01-\u0E4E\u0E81-\u0EDF\u1950-\u19DF\uAA80-\uAADF]")
 #: Phrases of notices that sites put on their pages.
 BOILERPLATE = re.compile(
     r"\b(?:all rights reserved|accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)"
@@ -73,7 +80,7 @@ def line_fault(line: str) -> str | None:
         return "boilerplate"
     if n >= SENTENCE_WORDS and sum(map(str.__eq__, own, own[1:])) >= MAX_STUTTER * n:
         return "stutter"
-    if n >= SENTENCE_WORDS and not SENTENCE_END.search(line):
+    if n >= SENTENCE_WORDS and not SENTENCE_END.search(line) and 2 * len(UNMARKED.findall(line)) < len("".join(own)):
         return "punctuation"
     return None
 

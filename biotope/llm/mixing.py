@@ -68,8 +68,9 @@ def _schedule(documents: DataFrame, weights: Sequence[int], max_repeats: int, se
     finish = ((F.col("round") - 1) * F.col("source_size") + F.col("before") + F.col("size")) / F.col("target")
     sent = stored(sent.select("doc_id", "source_id", "size", finish.alias("finish")), "finish_times")
     span = F.least(F.floor(F.col("finish") * TIME_RANGES), F.lit(TIME_RANGES * (max_repeats + 1))).cast("int")
-    queue = running_total(sent, "size", "position", ["finish", "source_id", "doc_id"], span)
     total = targets.agg(F.sum("source_size")).first()[0] or 0
+    # What comes after the end of the mix can be most of a large source with a small weight.
+    queue = running_total(sent, "size", "position", ["finish", "source_id", "doc_id"], span, until=total)
     mix = queue.where(F.col("position") + F.col("size") <= total)
     return sizes, mix.select(F.col("doc_id").alias("taken_id"), "position")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotope.llm.running import hash_range, running_total
-from biotope.llm.tokens import WORD
+from biotope.llm.tokens import GAP, WORD
 from biotope.session import stored
 
 #: Permitted sequence lengths in words.
@@ -136,17 +136,20 @@ def pack_documents(documents: DataFrame, capacities: Sequence[int] = CAPACITIES)
     sequence is cut into pieces of that length and a rest. Returns one row per
     piece: ``doc_id``, ``piece`` (from 0), ``start`` (its first word in the
     document), ``n_words``, ``bin_id``, ``capacity``, ``bin_words`` (filled
-    words of the bin) and ``bin_offset`` (words before the piece). A document
-    without words has one row without a bin. Repeated rows are packed each.
+    words of the bin), ``bin_offset`` (words before the piece) and ``text``, from
+    the piece's first word to its last. The texts of a bin, by offset, are its
+    sequence. A document without words has one row with the empty text and
+    without a bin. Repeated rows are packed each.
     """
     longest = max(capacities)
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = documents.select("doc_id", words.alias("words"), F.monotonically_increasing_id().alias("row"))
-    last = F.greatest(F.lit(0), F.ceil(F.col("words") / longest) - 1).cast("int")
-    pieces = sizes.withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
+    # Possessive, so that the many repetitions take no stack.
+    cut = F.regexp_extract_all("text", F.lit(f"{WORD}+(?:{GAP}+{WORD}+){{0,{longest - 1}}}+"), F.lit(0))
+    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), cut.alias("cut"))
+    pieces = rows.select("doc_id", "row", F.posexplode_outer("cut").alias("piece", "text"))
+    pieces = pieces.withColumns({"piece": F.coalesce("piece", F.lit(0)), "text": F.coalesce("text", F.lit(""))})
     start = F.col("piece").cast("long") * longest
-    n_words = F.least(F.lit(longest), F.col("words") - start).cast("int")
-    pieces = stored(pieces.select("doc_id", "row", "piece", start.alias("start"), n_words.alias("n_words")), "pieces")
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("int")
+    pieces = stored(pieces.select("doc_id", "row", "piece", start.alias("start"), n_words.alias("n_words"), "text"), "pieces")
 
     # One row per length, at most as many as the longest sequence has words.
     histogram = {r["n_words"]: r["count"] for r in pieces.where("n_words > 0").groupBy("n_words").count().collect()}
@@ -154,17 +157,19 @@ def pack_documents(documents: DataFrame, capacities: Sequence[int] = CAPACITIES)
     plan = documents.sparkSession.createDataFrame(plan_bins(histogram, capacities), columns)
 
     draw = F.xxhash64("doc_id", "piece")
-    ranked = pieces.where("n_words > 0").withColumns({"draw": draw, "one": F.lit(1)})
+    ranked = pieces.where("n_words > 0").drop("text").withColumns({"draw": draw, "one": F.lit(1)})
     ranked = running_total(ranked, "one", "rank", ["draw", "doc_id", "row", "piece"], hash_range(F.col("draw")), ["n_words"])
     here = (F.col("n_words") == F.col("length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))
     # The plan has a few rows for each length, whatever the number of documents.
     placed = ranked.join(F.broadcast(plan), here).withColumn("nth", F.col("rank") - F.col("first"))
     packed = placed.select(
-        *("doc_id", "piece", "start", "n_words"),
+        *("row", "doc_id", "piece", "start", "n_words"),
         (F.col("bin") + F.floor(F.col("nth") / F.col("each"))).alias("bin_id"),
         "capacity",
         F.col("used").alias("bin_words"),
         (F.col("offset") + F.pmod("nth", "each") * F.col("n_words")).alias("bin_offset"),
     )
-    nothing = [F.lit(None).cast(t).alias(c) for c, t in packed.dtypes[4:]]
-    return packed.union(pieces.where("n_words = 0").select("doc_id", "piece", "start", "n_words", *nothing))
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in packed.dtypes[5:]]
+    packed = packed.join(pieces.where("n_words > 0").select("row", "piece", "text"), ["row", "piece"])
+    columns = ["doc_id", "piece", "start", "n_words", "bin_id", "capacity", "bin_words", "bin_offset", "text"]
+    return packed.select(columns).union(pieces.where("n_words = 0").select(*columns[:4], *nothing, "text"))

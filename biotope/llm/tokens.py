@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+GAP = r"[\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
 
 #: Bytes of text handled at once; bounds the working memory of a task.

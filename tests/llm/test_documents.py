@@ -5,12 +5,13 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from biotope.llm import fingerprint, jaccard_join, language, line_cleaning, mixing, packing, pages, personal_data, secrets, suffix_tree
+from biotope.llm import fingerprint, jaccard_join, language, line_cleaning, mixing, packing, pages, personal_data, running, secrets, suffix_tree
 from biotope.llm.tokens import WORD, shingle_sets
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, row string, kind string"
@@ -112,6 +113,21 @@ def test_line_rules_and_counts(spark):
     assert line_cleaning.line_fault(menu) == "navigation" and line_cleaning.line_fault(good) is None
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "यह एक साफ वाक्य है जिसे कोई भी खोना नहीं चाहेगा।",
+        "এটি একটি পরিষ্কার বাক্য যা কেউ কখনও হারাতে চাইবে না।",
+        "یہ ایک صاف جملہ ہے جسے کوئی بھی کھونا نہیں چاہے گا۔",
+        "هل هذه جملة واضحة لا يريد أي شخص أن يفقدها أبدا؟",
+        "นี่ คือ ประโยค ที่ ดี และ ไม่มี ใคร อยาก จะ เสีย ไป",
+    ],
+)
+def test_sentences_of_other_scripts_stay(line):
+    assert line_cleaning.line_fault(line) is None
+    assert line_cleaning.line_fault(line.rstrip("।۔؟")) == (None if line[0] == "น" else "punctuation")
+
+
 def test_mix_meets_its_targets(spark):
     sources = {i: None if i % 10 == 9 else "a" if i % 3 else "b" for i in range(900)}
     texts = [prose(i, 5 + i % 20) for i in range(900)]
@@ -131,6 +147,12 @@ def test_mix_meets_its_targets(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: r.taken // r.size for r in rows if r.taken})
 
 
+def test_running_total_leaves_out_late_ranges(spark):
+    rows = spark.range(100).withColumn("size", F.lit(2))
+    got = running.running_total(rows, "size", "before", ["id"], F.floor(F.col("id") / 10), until=41).collect()
+    assert sorted((r.id, r.before) for r in got) == [(i, 2 * i) for i in range(30)]
+
+
 def test_packing_keeps_every_word_once(spark):
     texts = [prose(i, n) for i, n in enumerate([5000, 4096, 700, 700, 700, 511, 1, 1] + [30] * 60 + list(range(1, 90)))]
     rows = packing.pack_documents(table(spark, texts)).collect()
@@ -148,6 +170,22 @@ def test_packing_keeps_every_word_once(spark):
         assert own[-1][1] == used <= capacity == min(c for c in packing.CAPACITIES if c >= used)
 
 
+def test_packed_pieces_carry_their_text(spark):
+    texts = [" \n".join(prose(1, 9000).split()) + "\n", "  one\n\ttwo ", " ", None]
+    rows = packing.pack_documents(table(spark, texts)).collect()
+    got = {(r.doc_id, r.piece): r.text for r in rows}
+    own = texts[0].split()
+    assert {k: v for k, v in got.items() if k[0]} == {(1, 0): "one\n\ttwo", (2, 0): "", (3, 0): ""}
+    assert [got[0, i] for i in range(3)] == [" \n".join(own[i : i + 4096]) for i in (0, 4096, 8192)]
+
+
+def test_one_row_of_each_group_of_duplicates_stays(spark):
+    a, b, c = prose(1, 50), prose(2, 50), prose(3, 50)
+    docs = spark.createDataFrame([(7, a), (7, a), (3, a), (None, b), (None, b), (None, c), (7, c + " x"), (7, prose(4, 50))], "doc_id long, text string")
+    got = corpus_pipeline.deduplicate(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter([(3, a), (None, b), (7, c + " x"), (7, prose(4, 50))])
+
+
 def test_personal_data_patterns(spark):
     # All addresses and numbers in this test are made up.
     texts = ["a.b@c.de_f@g.hi 300.1.1.1 10.0.0.255", "card 4111 1111-1111 1111, +49 (30) 123-4567 x", "4111111111111112"]
