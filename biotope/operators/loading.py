@@ -25,18 +25,23 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def append_batch(batch: DataFrame, path: str, key: str = "record_id") -> None:
     """Append the first-arrived version of each new ``key`` of ``batch`` to
-    the Parquet table at ``path``.
+    the Parquet table at ``path``. Ids already stored are skipped, so the first
+    arrival always wins and a replayed batch adds nothing."""
+    append_new(first_arrivals(batch, key), path, key)
 
-    Ids already stored are skipped by a left anti-join against the stored
-    keys only (one column is read), so the first arrival always wins and a
-    replayed batch adds nothing.
+
+def append_new(batch: DataFrame, path: str, key: str = "record_id") -> None:
+    """Append the rows of ``batch``, one per ``key``, whose ``key`` isn't in the table yet.
+
+    The stored ids that the batch has again are looked up first. A batch is
+    small beside the table, so Spark can take it to the stored ids instead of
+    shuffling them all.
     """
     spark = batch.sparkSession
-    fresh = first_arrivals(batch, key)
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(key)
-        fresh = fresh.join(stored, key, "left_anti")
-    fresh.write.mode("append").parquet(path)
+        again = spark.read.parquet(path).select(key).join(batch.select(key), key, "left_semi")
+        batch = batch.join(again, key, "left_anti")
+    batch.write.mode("append").parquet(path)
 
 
 def append_batches(
@@ -50,15 +55,16 @@ def append_batches(
     and return the batch numbers applied.
 
     The records are first laid out once in ``staging`` with one folder per
-    batch, so each append reads only its own delivery instead of rescanning
-    the whole input. The batch numbers are a short list (one value per
-    delivery) read once.
+    batch and one version per id in each, so an append reads only its own
+    delivery instead of rescanning the whole input. The batch numbers are a
+    short list (one value per delivery) read once.
     """
     spark = records.sparkSession
-    records.write.mode("overwrite").partitionBy(batch_col).parquet(staging)
+    firsts = first_arrivals(records, [key, batch_col])
+    firsts.write.mode("overwrite").partitionBy(batch_col).parquet(staging)
     batches = [r[0] for r in spark.read.parquet(staging).select(batch_col).distinct().orderBy(batch_col).collect()]
     schema = records.schema
     for b in batches:
         delivery = spark.read.schema(schema).option("basePath", staging).parquet(f"{staging}/{batch_col}={b}")
-        append_batch(delivery.select(*records.columns), path, key)
+        append_new(delivery.select(*records.columns), path, key)
     return batches

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from biotope.session import stored
+
 # The seven taxonomic ranks, from kingdom down to species.
 RANKS = ["kingdom", "phylum", "class_name", "order_name", "family", "genus", "species"]
 
@@ -15,10 +19,10 @@ BLANKED_COLUMNS = RANKS + ["infra_category", "project", "event_date"]
 ARRIVAL_ORDER = ["batch_no", "loaded_at"]
 
 
-def arrival_key(df: DataFrame, key: str = "record_id") -> Column:
+def arrival_key(df: DataFrame, key: Sequence[str] = ("record_id",)) -> Column:
     """Total arrival order of a row: batch, arrival time, then every other
     column compared as text with NULL after any text."""
-    others = [c for c in df.columns if c not in ARRIVAL_ORDER and c != key]
+    others = [c for c in df.columns if c not in ARRIVAL_ORDER and c not in key]
     parts = [F.col(c) for c in ARRIVAL_ORDER]
     for c in others:
         text = F.col(c).cast("string")
@@ -26,19 +30,44 @@ def arrival_key(df: DataFrame, key: str = "record_id") -> Column:
     return F.struct(*parts)
 
 
-def first_arrivals(records: DataFrame, key: str = "record_id") -> DataFrame:
-    """One row per ``key``: the version that arrived first.
+def first_arrivals(records: DataFrame, key: str | Sequence[str] = "record_id", columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key`` (one or more columns): the version that arrived first,
+    with ``columns`` (default: all).
 
-    Planned as a hash-partitioned aggregate of ``min(struct(order, row))``,
-    with a partial (map-side) aggregate so repeated ids shrink before the
-    shuffle; later versions never replace the first one.
+    Batch and arrival time settle nearly every id, so the versions are ranked by
+    these alone, and only the columns that the plan above needs travel with them;
+    each task keeps its own first version before the shuffle. Where several
+    versions arrived at the same time and differ in ``columns``, all columns of
+    these few ids are compared as text. Such ids are looked for when this
+    function is called.
     """
-    cols = records.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    picked = records.groupBy(key).agg(
-        F.min(F.struct(arrival_key(records, key).alias("k"), row.alias("r"))).alias("m")
-    )
-    return picked.select(*[F.col("m.r")[c].alias(c) for c in cols])
+    key = [key] if isinstance(key, str) else list(key)
+    columns = list(columns or records.columns)
+    slim = records.select(*dict.fromkeys([*key, *ARRIVAL_ORDER, *columns]))
+    order = Window.partitionBy(*key).orderBy(*ARRIVAL_ORDER)
+    first = slim.withColumn("_place", F.row_number().over(order)).where(F.col("_place") == 1)
+    tied = stored(_differing_ties(slim, key), "tied_records")
+    if tied.isEmpty():
+        return first.select(*columns)
+    settled = first.join(tied, key, "left_anti").select(*columns)
+    return settled.unionByName(_first_by_all_columns(records.join(tied, key, "left_semi"), key).select(*columns))
+
+
+def _differing_ties(records: DataFrame, key: list[str]) -> DataFrame:
+    """The ids with versions that arrived at the same time but aren't equal."""
+    arrival = list(dict.fromkeys([*key, *ARRIVAL_ORDER]))
+    values = [c for c in records.columns if c not in arrival]
+    # The hash passes over NULLs, so their places are hashed too.
+    content = F.xxhash64(*values, *[F.col(c).isNull() for c in values]) if values else F.lit(0)
+    versions = records.select(*arrival, content.alias("_content")).groupBy(*arrival)
+    spread = versions.agg(F.min("_content").alias("_low"), F.max("_content").alias("_high"))
+    return spread.where(F.col("_low") != F.col("_high")).select(*key).dropna().distinct()
+
+
+def _first_by_all_columns(records: DataFrame, key: list[str]) -> DataFrame:
+    row = F.struct(*records.columns)
+    picked = records.groupBy(*key).agg(F.min(F.struct(arrival_key(records, key).alias("k"), row.alias("r"))).alias("m"))
+    return picked.select(*[F.col("m.r")[c].alias(c) for c in records.columns])
 
 
 def blank(c: str) -> Column:
@@ -59,9 +88,10 @@ def has_point() -> Column:
     return lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat)
 
 
-def occurrences(records: DataFrame) -> DataFrame:
-    """Deduplicated records with blanked taxonomy, date and project."""
-    return blank_columns(first_arrivals(records))
+def occurrences(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Deduplicated records with blanked taxonomy, date and project, reduced to
+    ``columns`` (default: all)."""
+    return blank_columns(first_arrivals(records, columns=columns))
 
 
 def georeferenced(occ: DataFrame) -> DataFrame:

@@ -51,13 +51,13 @@ def species_surrogate_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_species_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Epithet, subgenus and infraspecific part of each species text."""
-    species = Inputs(spark, base_dir).occ.select("species").distinct()
+    species = Inputs(spark, base_dir).occurrences("species").distinct()
     return split_species_names(species)
 
 
 def catalog_name_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One catalogue name code per lineage."""
-    return catalog_name_id(Inputs(spark, base_dir).occ)
+    return catalog_name_id(Inputs(spark, base_dir).occurrences(*RANKS, "accepted_name_id", "name_id"))
 
 
 def assign_species_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def rank_catalog_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def taxon_children_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Families under kingdom 'Plantae'."""
-    return taxon_children(Inputs(spark, base_dir).occ, "kingdom", "Plantae", "family")
+    return taxon_children(Inputs(spark, base_dir).occurrences("kingdom", "family"), "kingdom", "Plantae", "family")
 
 
 def taxon_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,24 +121,25 @@ def lineage_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fossil_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records kept when fossils are excluded."""
-    return fossil_filter(Inputs(spark, base_dir).occ, include_fossils=False).select("record_id")
+    return fossil_filter(Inputs(spark, base_dir).occurrences("record_id", "fossil"), include_fossils=False).select("record_id")
 
 
 def dated_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records kept when undated ones are dropped."""
-    return dated_filter(Inputs(spark, base_dir).occ, include_undated=False).select("record_id")
+    return dated_filter(Inputs(spark, base_dir).occurrences("record_id", "event_date"), include_undated=False).select("record_id")
 
 
 def year_range_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records collected from 1950 to 1999."""
-    occ = Inputs(spark, base_dir).occ
+    occ = Inputs(spark, base_dir).occurrences("record_id", "event_date")
     kept = year_range_filter(occ, 1950, 1999, include_undated=False)
     return kept.select("record_id", collection_year(F.col("event_date")).alias("year"))
 
 
 def min_records_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Species with more than five georeferenced non-fossil records."""
-    occ = fossil_filter(Inputs(spark, base_dir).occ, include_fossils=False)
+    occ = Inputs(spark, base_dir).occurrences("species", "lon", "lat", "fossil")
+    occ = fossil_filter(occ, include_fossils=False)
     return min_records_filter(occ, 5)
 
 
@@ -160,7 +161,7 @@ def select_variables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def project_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned occurrence table's kept columns and point flag."""
-    occ = Inputs(spark, base_dir).occ
+    occ = Inputs(spark, base_dir).occurrences("record_id", *RANKS, "event_date", "project", "lon", "lat")
     return write_run(occ.select("record_id", *RANKS, "event_date", "project", has_point().alias("has_point")), "occurrences")
 
 
@@ -187,7 +188,7 @@ def blank_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def georeference(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record counts per point status: ok, missing, out_of_range."""
-    occ = Inputs(spark, base_dir).occ
+    occ = Inputs(spark, base_dir).occurrences("lon", "lat")
     lon, lat = F.col("lon"), F.col("lat")
     status = (
         F.when(~has_point(), "missing")
@@ -223,7 +224,7 @@ def resolve_species_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def species_records(spark: SparkSession, base_dir: str, grid: int = 1) -> DataFrame:
     """Records of the most frequent species with cell, year, url and total."""
     inp = Inputs(spark, base_dir)
-    occ = inp.occ
+    occ = inp.occurrences("record_id", "species", "lon", "lat", "event_date", "url")
     target = most_frequent_species(occ)
     recs = georeferenced(occ).join(target, "species", "left_semi").select(
         "species", "record_id", "lon", "lat", "event_date", "url"

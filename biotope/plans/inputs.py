@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from biotope.operators.grid import GridSpec, read_specs, universe_cells
 from biotope.operators.presence import as_presence, bin_cells, species_cells
-from biotope.operators.records import most_frequent_species, occurrences
+from biotope.operators.records import RANKS, most_frequent_species, occurrences
 from biotope.operators.taxonomy import complete_lineages, species_catalog
 from biotope.session import checkpoint_dir, scratch_path
 
 
+# Columns of a record that say what was found, where and when.
+CORE_COLUMNS = ["record_id", *RANKS, "lon", "lat", "event_date", "fossil"]
+
+
 class Inputs:
     """Lazy access to the tables of one dataset folder.
 
@@ -25,6 +29,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._stored = False
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.base_dir, f"{name}.parquet"))
@@ -82,8 +87,12 @@ class Inputs:
 
     @cached_property
     def occ(self) -> DataFrame:
-        """Deduplicated, blanked occurrences."""
-        return occurrences(self.records)
+        """Deduplicated, blanked occurrences with the columns most jobs use."""
+        return self.occurrences(*CORE_COLUMNS)
+
+    def occurrences(self, *columns: str) -> DataFrame:
+        """Deduplicated, blanked occurrences with just these columns."""
+        return occurrences(self.records, columns)
 
     def store_occurrences(self) -> DataFrame:
         """Write the deduplicated occurrences once as a Parquet table in the
@@ -93,7 +102,7 @@ class Inputs:
         presence, catalogue) then deduplicate once, and each branch still
         reads only the columns it needs.
         """
-        if not getattr(self, "_stored", False):
+        if not self._stored:
             path = scratch_path(self.spark, "occurrences")
             self.occ.write.mode("overwrite").parquet(path)
             self.__dict__["occ"] = self.spark.read.parquet(path)
@@ -105,7 +114,8 @@ class Inputs:
     def catalog(self) -> DataFrame:
         """Lineages with record counts; one row per lineage, kept in memory
         (and spilled to disk) because most jobs read it more than once."""
-        return reuse(species_catalog(self.occ))
+        occ = self.occ if self._stored else self.occurrences(*RANKS)
+        return reuse(species_catalog(occ))
 
 
 def reuse(df: DataFrame) -> DataFrame:

@@ -2,7 +2,11 @@ occ AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY record_id
-      ORDER BY batch_no, loaded_at, updated_on, lon, lat, event_date, locality, species) AS rn
+      ORDER BY batch_no, loaded_at, updated_on::text, kingdom, phylum, class_name, order_name, family, genus, species,
+               species_search, infra_category, author, lon::text, lat::text, altitude::text,
+               uncertainty::text, event_date, collect_day::text, collect_month::text, collect_year::text,
+               fossil, accepted_name_id, name_id, project, country, state, locality, collector, institution,
+               url) AS rn
     FROM specimen_records)
   WHERE rn = 1),
 bocc AS (
