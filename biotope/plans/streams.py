@@ -1,41 +1,33 @@
-"""Streaming jobs over the delivered record table."""
+"""Streaming jobs over the delivered record table.
 
-from __future__ import annotations
+Both keep their progress and their tables in a state folder, by default one in
+the warehouse folder for each input. A repeated call reads only new files.
+"""
 
-import os
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from biotope.plans.inputs import Inputs
-from biotope.session import scratch_path
-from biotope.streaming.records import (
-    compact,
-    current_presence,
-    current_records,
-    ingest_presence,
-    ingest_records,
-    record_source,
-)
+from biotope.sources.sinks import stream_state
+from biotope.streaming.records import RecordStream, record_source
 
 GRID = 1
+FILES = "specimen_records*.parquet"
 
 
-def record_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def record_stream_ingest(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """Stream specimen_records into a first-arrival record table and return
     the table once the available input is consumed."""
-    work = scratch_path(spark, "record_stream")
-    sink, ckpt = os.path.join(work, "table"), os.path.join(work, "checkpoint")
-    source = record_source(spark, base_dir, "specimen_records.parquet")
-    ingest_records(source, sink, ckpt).awaitTermination()
-    table = compact(current_records(spark, sink), os.path.join(work, "records"))
-    return table.select("record_id", "batch_no", "loaded_at", "updated_on", "species")
+    state = state or stream_state(spark, "records", base_dir)
+    stream = RecordStream(record_source(spark, base_dir, FILES), state)
+    stream.run().awaitTermination()
+    return stream.records().select("record_id", "batch_no", "loaded_at", "updated_on", "species")
 
 
-def stream_presence_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_presence_cells(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """Stream specimen_records into species-by-cell presence on grid 1."""
-    specs = Inputs(spark, base_dir).specs(GRID)
-    work = scratch_path(spark, "presence_stream")
-    sink, ckpt = os.path.join(work, "table"), os.path.join(work, "checkpoint")
-    source = record_source(spark, base_dir, "specimen_records.parquet")
-    ingest_presence(source, sink, ckpt, specs).awaitTermination()
-    return compact(current_presence(spark, sink), os.path.join(work, "presence"))
+    state = state or stream_state(spark, "presence", base_dir)
+    stream = RecordStream(record_source(spark, base_dir, FILES), state, Inputs(spark, base_dir).specs(GRID))
+    stream.run().awaitTermination()
+    return stream.presence()

@@ -28,6 +28,12 @@ def warehouse_dir(spark: SparkSession) -> str:
     return path
 
 
+def stream_state(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which stream job ``name`` keeps its progress and tables for
+    the input ``source``, the same on every call with the same warehouse folder."""
+    return os.path.join(warehouse_dir(spark), "streams", f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}")
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     return os.path.join(warehouse_dir(spark), name)
 
@@ -72,6 +78,17 @@ def read_table(spark: SparkSession, name: str, path: str | None = None) -> DataF
     return spark.read.parquet(path or table_path(spark, name))
 
 
+def finished_folders(spark: SparkSession, folder: str, marked: bool = True) -> list[str]:
+    """The folders named ``key=value`` in ``folder``; with ``marked`` only those
+    whose writing was completed. A missing folder has none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(folder)):
+        return []
+    found = [status.getPath() for status in fs.listStatus(path(folder)) if status.isDirectory()]
+    return [f.toString() for f in found if "=" in f.getName() and (not marked or fs.exists(path(f, "_SUCCESS")))]
+
+
 def write_json_lines(df: DataFrame, name: str, path: str | None = None) -> str:
     """Write one JSON document per row (the single string column ``doc``,
     or every column as an object) and return the folder."""

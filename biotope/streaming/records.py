@@ -1,30 +1,68 @@
 """Streaming ingestion of delivered records and of the presence they give.
 
-Records are read with Structured Streaming; each micro-batch is reduced to
-the first-arrived version of each record id it holds and written to its own
-epoch folder of the sink. A replayed epoch overwrites its own folder, and the
-checkpoint records which source files were consumed, so a stop and restart
-neither loses nor repeats rows. The current table is the first arrival per id
-over all epoch folders: a later version never replaces an earlier one, even
-when it is read first.
+Everything a stream knows lives in one state folder, so a job that is stopped and
+called again goes on where it was and reads only new files:
+
+* ``progress``: Spark's record of the files read so far;
+* ``records``: the first-arrived version of each record;
+* ``presence``: per species, cell and batch, how many of these records lie there.
+
+Both tables are kept in parts by the hash of their key (:class:`PartedTable`). A
+micro-batch rewrites only the parts it changes. Where a late delivery turns out
+to have arrived first, the version it replaces takes its cells back.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from biotope.operators.grid import GridSpec, points_to_cells
-from biotope.operators.records import arrival_key, blank, first_arrivals, has_point
-
-EPOCH_DIR = "epoch={}"
-
-
-def _epoch_path(sink: str, epoch_id: int) -> str:
-    return os.path.join(sink, EPOCH_DIR.format(epoch_id))
+from biotope.operators.records import first_arrivals, georeferenced
+from biotope.session import stored
+from biotope.sources.sinks import finished_folders
+
+PARTS = 64
+
+
+class PartedTable:
+    """A table in hashed parts, each with a new version for every epoch that changes it.
+
+    The current table is the latest version of each part. An epoch that is
+    repeated after a failure starts from the versions before it and writes its
+    own again, so nothing is lost or counted twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], parts: int = PARTS):
+        self.spark, self.folder, self.schema, self.key, self.parts = spark, folder, schema, list(key), parts
+
+    def read(self, before: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
+        """The current table, or its state before an epoch, reduced to some parts."""
+        latest: dict[int, tuple[int, str]] = {}
+        for epoch_folder in finished_folders(self.spark, self.folder):
+            epoch = int(epoch_folder.rpartition("=")[2])
+            if before is not None and epoch >= before:
+                continue
+            for path in finished_folders(self.spark, epoch_folder, marked=False):
+                part = int(path.rpartition("=")[2])
+                if parts is None or part in parts:
+                    latest[part] = max(latest.get(part, (-1, "")), (epoch, path))
+        if not latest:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(path for _, path in latest.values()))
+
+    def update(self, epoch: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the parts that ``changes`` touches by ``merge(current, changes)``,
+        which must keep at least one row of each: without one, the part stays as it was."""
+        part = F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int")
+        touched = [r.part for r in changes.select(part.alias("part")).distinct().collect()]
+        merged = merge(self.read(epoch, touched), changes).select(*self.schema.names).withColumn("part", part)
+        merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/epoch={epoch}")
 
 
 def record_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
@@ -40,79 +78,50 @@ def record_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
     )
 
 
-def _first_arrival_writer(sink: str, key: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        first_arrivals(batch, key).write.mode("overwrite").parquet(_epoch_path(sink, epoch_id))
-
-    return write
-
-
-def ingest_records(
-    stream: DataFrame,
-    sink: str,
-    checkpoint: str,
-    key: str = "record_id",
-    available_now: bool = True,
-):
-    """Start the record ingestion query; with ``available_now`` it consumes
-    what is there and stops, otherwise it runs until stopped."""
-    writer = stream.writeStream.foreachBatch(_first_arrival_writer(sink, key)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def current_records(spark: SparkSession, sink: str, key: str = "record_id") -> DataFrame:
-    """The ingested table: the first-arrived version of each record id over
-    every epoch written so far."""
-    stored = spark.read.parquet(sink).drop("epoch")
-    return first_arrivals(stored, key)
-
-
-def compact(df: DataFrame, path: str) -> DataFrame:
-    """Write the resolved current table once to ``path`` (replacing what
-    was there) and read it back, so readers scan one deduplicated table
-    instead of resolving every epoch folder."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _presence_writer(sink: str, specs: Sequence[GridSpec], key: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        firsts = first_arrivals(batch, key)
-        rows = firsts.select(
-            key,
-            arrival_key(firsts, key).alias("arrival"),
-            "batch_no",
-            blank("species").alias("species"),
-            "lon",
-            "lat",
-        )
-        # a record without a usable point still takes part in the race for
-        # the first arrival, with a NULL cell
-        located = points_to_cells(rows.where(has_point()), specs).select(key, "cell")
-        out = rows.select(key, "arrival", "batch_no", "species").join(located, key, "left")
-        out.write.mode("overwrite").parquet(_epoch_path(sink, epoch_id))
-
-    return write
-
-
-def ingest_presence(
-    stream: DataFrame,
-    sink: str,
-    checkpoint: str,
-    specs: Sequence[GridSpec],
-    key: str = "record_id",
-    available_now: bool = True,
-):
-    """Start the query that keeps per-record cells of first-arrived records."""
-    writer = stream.writeStream.foreachBatch(_presence_writer(sink, specs, key)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def current_presence(spark: SparkSession, sink: str, key: str = "record_id") -> DataFrame:
-    """(species, cell, first_batch) from the records that won their id."""
-    stored = spark.read.parquet(sink).drop("epoch")
-    winner = stored.groupBy(key).agg(F.min("arrival").alias("arrival"))
-    kept = stored.join(winner, [key, "arrival"], "left_semi").where(F.col("cell").isNotNull())
-    return kept.groupBy("species", "cell").agg(F.min("batch_no").alias("first_batch"))
+PRESENCE = "species string, cell long, batch_no int, n long"
+
+
+class RecordStream:
+    """A stream of delivered records and the tables that it keeps in ``state``.
+
+    With ``specs`` it keeps presence on these grids too. Calling :meth:`run` again,
+    also from another session, continues from the saved progress.
+    """
+
+    def __init__(self, source: DataFrame, state: str, specs: Sequence[GridSpec] = (), key: str = "record_id"):
+        spark = source.sparkSession
+        self.source, self.state, self.specs, self.key = source, state, specs, key
+        self.table = PartedTable(spark, os.path.join(state, "records"), source.schema, [key])
+        self.counts = PartedTable(spark, os.path.join(state, "presence"), StructType.fromDDL(PRESENCE), ["species", "cell"])
+
+    def run(self, available_now: bool = True) -> StreamingQuery:
+        """Start reading; with ``available_now`` it takes what is there and stops."""
+        writer = self.source.writeStream.foreachBatch(self._take).option("checkpointLocation", os.path.join(self.state, "progress"))
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+    def records(self) -> DataFrame:
+        """The first-arrived version of each record read so far."""
+        return self.table.read()
+
+    def presence(self) -> DataFrame:
+        """``species``, ``cell`` and ``first_batch``, the earliest batch with a record there."""
+        return self.counts.read().where("n > 0").groupBy("species", "cell").agg(F.min("batch_no").alias("first_batch"))
+
+    def _take(self, batch: DataFrame, epoch: int) -> None:
+        arrived = stored(first_arrivals(batch, self.key), "arrived")
+        known = stored(self.table.read(before=epoch).join(arrived.select(self.key), self.key, "left_semi").select(*arrived.columns), "known")
+        first = stored(first_arrivals(known.unionByName(arrived), self.key), "first")
+        self.table.update(epoch, first, lambda table, new: table.join(new.select(self.key), self.key, "left_anti").unionByName(new))
+        if self.specs:
+            change = self._cells(first, 1).unionByName(self._cells(known, -1))
+            change = _total(change).where("n <> 0")
+            # A count that falls to 0 stays in the table, so its part gets a new version.
+            self.counts.update(epoch, stored(change, "presence_change"), lambda table, new: _total(table.unionByName(new)))
+
+    def _cells(self, records: DataFrame, weight: int) -> DataFrame:
+        points = georeferenced(records).select(F.coalesce("species", F.lit("")).alias("species"), "batch_no", "lon", "lat")
+        return points_to_cells(points, self.specs).select("species", "cell", "batch_no", F.lit(weight).cast("long").alias("n"))
+
+
+def _total(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("species", "cell", "batch_no").agg(F.sum("n").alias("n"))

@@ -1,50 +1,67 @@
-"""Streaming ingestion equals the batch result and survives a restart."""
+"""Stream jobs equal the batch result, also when they are stopped and called again."""
 
-import os
 import shutil
+from pathlib import Path
 
-from biotope.operators.records import first_arrivals
+import pytest
+from pyspark.sql import functions as F
+
+from biotope.operators.grid import points_to_cells
+from biotope.operators.records import first_arrivals, georeferenced
 from biotope.plans.inputs import Inputs
-from biotope.streaming.records import current_presence, current_records, ingest_presence, ingest_records, record_source
+from biotope.plans.streams import record_stream_ingest, stream_presence_cells
 from compare import assert_same_rows
 from conftest import data_dir
 
 COLS = ["record_id", "batch_no", "loaded_at", "updated_on", "species"]
 
 
-def test_stream_equals_first_arrivals_and_restart_repeats_nothing(spark, tmp_path):
-    src = tmp_path / "incoming"
-    src.mkdir()
-    base = data_dir("sf0.001")
-    recs = spark.read.parquet(os.path.join(base, "specimen_records.parquet"))
-    # deliver the table as two files, later batches first
-    recs.where("batch_no > 26").coalesce(1).write.parquet(str(src / "part_b"))
-    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    for f in os.listdir(src / "part_b"):
-        if f.endswith(".parquet"):
-            shutil.copy(src / "part_b" / f, src / "b.parquet")
-    ingest_records(record_source(spark, str(src), "*.parquet"), sink, ckpt).awaitTermination()
-    recs.where("batch_no <= 26").coalesce(1).write.parquet(str(src / "part_a"))
-    for f in os.listdir(src / "part_a"):
-        if f.endswith(".parquet"):
-            shutil.copy(src / "part_a" / f, src / "a.parquet")
-    # restart from the saved progress: only the new file is read
-    ingest_records(record_source(spark, str(src), "*.parquet"), sink, ckpt).awaitTermination()
-    ingest_records(record_source(spark, str(src), "*.parquet"), sink, ckpt).awaitTermination()
-    got = current_records(spark, sink).select(*COLS).toPandas()
-    want = first_arrivals(recs).select(*COLS).toPandas()
-    assert_same_rows(got, want)
-    assert spark.read.parquet(sink).select("epoch").distinct().count() == 2
-
-
-def test_stream_presence_matches_batch_cells(spark, tmp_path):
-    base = data_dir("sf0.001")
-    inp = Inputs(spark, base)
-    specs = inp.specs(1)
-    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    ingest_presence(record_source(spark, base, "specimen_records.parquet"), sink, ckpt, specs).awaitTermination()
-    got = current_presence(spark, sink).select("species", "cell").toPandas()
-    from biotope.operators.presence import species_cells
-
-    want = species_cells(inp.occ, specs).select("species", "cell").toPandas()
-    assert_same_rows(got, want)
+@pytest.fixture
+def incoming(spark, tmp_path):
+    """A folder to which records are delivered file by file."""
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    shutil.copy(Path(data_dir("sf0.001")) / "grids.parquet", folder)
+
+    def deliver(records, name):
+        records.coalesce(1).write.parquet(str(tmp_path / name))
+        (part,) = (tmp_path / name).glob("*.parquet")
+        shutil.copy(part, folder / f"specimen_records_{name}.parquet")
+
+    return folder, deliver
+
+
+def presence(spark, records):
+    points = georeferenced(first_arrivals(records)).select(F.coalesce("species", F.lit("")).alias("species"), "batch_no", "lon", "lat")
+    cells = points_to_cells(points, Inputs(spark, data_dir("sf0.001")).specs(1))
+    return cells.groupBy("species", "cell").agg(F.min("batch_no").alias("first_batch"))
+
+
+def test_restart_reads_only_new_files(spark, tmp_path, incoming):
+    """Later batches come first, so the second delivery replaces many versions."""
+    folder, deliver = incoming
+    records = spark.read.parquet(data_dir("sf0.001") + "/specimen_records.parquet")
+    state = str(tmp_path / "state")
+    deliver(records.where("batch_no > 26"), "b")
+    record_stream_ingest(spark, str(folder), state)
+    deliver(records.where("batch_no <= 26"), "a")
+    for _ in range(2):
+        got = record_stream_ingest(spark, str(folder), state)
+    assert_same_rows(got.toPandas(), first_arrivals(records).select(*COLS).toPandas())
+    assert len(list((tmp_path / "state" / "records").glob("epoch=*"))) == 2
+
+
+def test_late_first_arrival_moves_its_record(spark, tmp_path, incoming):
+    folder, deliver = incoming
+    records = spark.read.parquet(data_dir("sf0.001") + "/specimen_records.parquet")
+    some = records.where("batch_no between 10 and 20")
+    state = str(tmp_path / "state")
+    deliver(some, "b")
+    before = stream_presence_cells(spark, str(folder), state).toPandas()
+    assert_same_rows(before, presence(spark, some).toPandas())
+    late = first_arrivals(some).where("lon between -110 and -40").limit(300).withColumns({"batch_no": F.lit(1), "lon": F.col("lon") + 3})
+    deliver(late, "a")
+    after = stream_presence_cells(spark, str(folder), state).toPandas()
+    assert_same_rows(after, presence(spark, some.unionByName(late)).toPandas())
+    gone = set(zip(before.species, before.cell)) - set(zip(after.species, after.cell))
+    assert gone
