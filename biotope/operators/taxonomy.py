@@ -51,6 +51,17 @@ def species_surrogate_id(catalog: DataFrame) -> DataFrame:
     return global_rank(lineages, order, buckets, name="species_id").select("species_id", *RANKS)
 
 
+def new_species_ids(known: DataFrame, lineages: DataFrame) -> DataFrame:
+    """Ids for the lineages that ``known`` (``species_id`` and the ranks) lacks.
+
+    They continue from the highest known id, in the order of
+    :func:`species_surrogate_id`; known lineages keep theirs.
+    """
+    fresh = species_surrogate_id(lineages.join(known, RANKS, "left_anti"))
+    last = known.agg(F.coalesce(F.max("species_id"), F.lit(0))).first()[0]
+    return fresh.withColumn("species_id", F.col("species_id") + last)
+
+
 def assign_species_id(occ: DataFrame, ids: DataFrame) -> DataFrame:
     """Attach the species id to each occurrence by a seven-column equi-join."""
     return occ.join(ids, RANKS, "left")
@@ -146,6 +157,25 @@ def taxon_rollup(ids: DataFrame, rank: str) -> DataFrame:
     )
 
 
+def taxon_tree(ids: DataFrame, page_size: int = 10) -> DataFrame:
+    """Every taxon of all ranks with its ancestors, species ids, position and page.
+
+    All ranks are grouped in one pass. ``pos`` numbers the taxa of a rank by name,
+    then by their ancestors from kingdom down, in parallel for each beginning of a
+    name. Columns below the taxon's rank are NULL.
+    """
+    taxa = [
+        F.struct(F.lit(i).alias("rank_id"), F.col(rank).alias("_name"), *[(F.col(c) if j < i else F.lit(None).cast("string")).alias(c) for j, c in enumerate(RANKS)])
+        for i, _, rank in RANK_ROWS
+    ]
+    rows = ids.select("species_id", F.explode(F.array(*taxa)).alias("t")).select("species_id", "t.*").where("_name <> ''")
+    grouped = rows.groupBy("rank_id", "_name", *RANKS).agg(F.array_sort(F.collect_list("species_id")).alias("level_id"))
+    order = [F.asc("_name"), *[F.asc(c) for c in RANKS]]
+    placed = global_rank(grouped, order, [F.substring("_name", 1, 3)], partition=["rank_id"], name="pos")
+    page = F.floor((F.col("pos") - 1) / page_size) + 1
+    return placed.select("rank_id", "pos", page.cast("long").alias("page"), *RANKS, "level_id", F.size("level_id").alias("n"))
+
+
 def taxon_page(rollup: DataFrame, rank: str, offset: int = 0, limit: int = 10) -> DataFrame:
     """One page of the rollup ordered by the taxon name, then its ancestors."""
     depth = RANKS.index(rank) + 1

@@ -34,6 +34,7 @@ from biotope.operators.taxonomy import (
     taxon_children,
     taxon_page,
     taxon_rollup,
+    taxon_tree,
 )
 from biotope.plans.inputs import Inputs
 from biotope.sources.sinks import write_run
@@ -99,6 +100,11 @@ def taxon_page_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def taxon_tree_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every taxon of all seven ranks, with its ancestors, species ids and page."""
+    return taxon_tree(species_surrogate_id(Inputs(spark, base_dir).catalog))
+
+
 def taxon_prefix_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Species of kingdoms starting 'plant' or 'fun' and genera starting 'a'
     or 'b', case-insensitively."""

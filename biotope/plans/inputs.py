@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotope.operators.grid import GridSpec, read_specs, universe_cells
-from biotope.operators.presence import as_presence, bin_cells, species_cells
+from biotope.operators.presence import BIN, SPECIES, as_presence, bin_cells, species_cells
 from biotope.operators.records import RANKS, most_frequent_species, occurrences
 from biotope.operators.taxonomy import complete_lineages, species_catalog
 from biotope.session import checkpoint_dir, scratch_path
@@ -140,19 +140,29 @@ class NicheInputs:
     ``exclude_fossils``) and every raster bin. Universe: all cells of the grid.
     """
 
-    def __init__(self, inp: Inputs, grid: int = 1, exclude_fossils: bool = False, with_bins: bool = True):
+    def __init__(self, inp: Inputs, grid: int = 1, exclude_fossils: bool = False, with_bins: bool = True, presence: DataFrame | None = None):
+        """``presence`` takes the cells from a stored presence table instead of the records."""
         self.inp = inp
         self.grid = grid
+        self.specs = inp.specs(grid)
         occ = inp.store_occurrences()
         self.target_name = reuse(most_frequent_species(occ))
-        specs = inp.specs(grid)
-        self.specs = specs
-        self.species = reuse(species_cells(occ, specs))
+        if presence is None:
+            self.species = reuse(species_cells(occ, self.specs))
+            self.bins = reuse(bin_cells(inp.pixels, inp.bins, self.specs)) if with_bins else None
+        else:
+            stored = presence.where(F.col("grid_id") == grid).withColumn("grid_id", F.col("grid_id").cast("int"))
+            self.species = stored.where(F.col("kind") == SPECIES).select("grid_id", F.col("item").alias("species"), "cell")
+            self.bins = stored.where(F.col("kind") == BIN).select("grid_id", F.col("item").alias("bin_id"), "cell") if with_bins else None
         self.target = self.species.join(self.target_name, "species", "left_semi").select("grid_id", "cell")
-        cov_occ = occ.where(F.col("fossil") == "NO") if exclude_fossils else occ
-        cov_species = species_cells(cov_occ, specs) if exclude_fossils else self.species
+        cov_species = species_cells(occ.where(F.col("fossil") == "NO"), self.specs) if exclude_fossils else self.species
         usable = complete_lineages(inp.catalog).select("species").distinct()
         cov_species = cov_species.join(usable, "species", "left_semi").join(self.target_name, "species", "left_anti")
-        self.bins = reuse(bin_cells(inp.pixels, inp.bins, specs)) if with_bins else None
         self.covariates = as_presence(cov_species, self.bins)
-        self.universe = universe_cells(specs, grid)
+        self.universe = universe_cells(self.specs, grid)
+
+    def limit_to(self, cells: DataFrame) -> None:
+        """Make ``cells`` (``grid_id``, ``cell``) the universe: nothing outside them counts."""
+        self.target = self.target.join(cells, ["grid_id", "cell"], "left_semi")
+        self.covariates = self.covariates.join(cells, ["grid_id", "cell"], "left_semi")
+        self.universe = cells.groupBy("grid_id").agg(F.count_distinct("cell").alias("n"))

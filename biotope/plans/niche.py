@@ -8,10 +8,14 @@ all grid cells, ``a = 1/N``, covariates kept with at least 5 cells.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biotope.functions.stats import logistic
+from biotope.operators.filters import fossil_filter, year_range_filter
 from biotope.operators.grid import points_to_cells
 from biotope.operators.histogram import equal_width_histogram
 from biotope.operators.niche import (
@@ -22,9 +26,12 @@ from biotope.operators.niche import (
     prior,
     with_statistics,
 )
+from biotope.operators.presence import as_presence, bin_cells, species_cells
 from biotope.operators.ranking import global_rank, tile_of
 from biotope.operators.spatial import region_cells
-from biotope.plans.inputs import Inputs, NicheInputs
+from biotope.operators.taxonomy import complete_lineages, prefix_filter
+from biotope.plans.inputs import Inputs, NicheInputs, reuse
+from biotope.plans.spatial import store_presence
 
 MIN_CELLS = 5
 GRID = 1
@@ -53,6 +60,77 @@ def niche_associations(spark: SparkSession, base_dir: str) -> DataFrame:
     return model(ni).select(*ITEM_KEYS, "ni", "nj", "nij", "n", "epsilon", "score")
 
 
+def region_cells_of(inp: Inputs, region: int, grid: int = GRID) -> DataFrame:
+    """``grid_id`` and ``cell`` of the cells that meet a region."""
+    cells = region_cells(inp.specs(grid), None, inp.areas, inp.regions.where(F.col("region_id") == region))
+    return reuse(cells.select("grid_id", "cell"))
+
+
+def region_niche_associations(spark: SparkSession, base_dir: str, region: int = 3) -> DataFrame:
+    """The associations within one region: its cells are the universe."""
+    inp = Inputs(spark, base_dir)
+    ni = NicheInputs(inp, GRID)
+    ni.limit_to(region_cells_of(inp, region))
+    return model(ni).select(*ITEM_KEYS, "ni", "nj", "nij", "n", "epsilon", "score")
+
+
+def presence_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The associations, with every cell read from the stored presence table.
+
+    The table has one folder per grid, so only that of the analysed grid is read.
+    """
+    inp = Inputs(spark, base_dir)
+    ni = NicheInputs(inp, GRID, presence=store_presence(inp))
+    return model(ni).select(*ITEM_KEYS, "ni", "nj", "nij", "n", "epsilon", "score")
+
+
+@dataclass(frozen=True)
+class NicheRequest:
+    """What a user asks of a niche analysis."""
+
+    #: Place of the target species by its number of records, from 1.
+    target_place: int = 2
+    #: Prefixes that the covariate species' ranks must begin with, in any case.
+    taxa: Mapping[str, Sequence[str]] = field(default_factory=lambda: {"kingdom": ["fungi"]})
+    layers: Sequence[str] = ("bio01", "bio12")
+    years: tuple[int, int] = (1950, 2020)
+    region: int = 3
+    #: Cells whose id is divisible by this are taken from the target.
+    excluded_divisor: int = 101
+    grid: int = GRID
+
+
+def custom_niche_map(spark: SparkSession, base_dir: str, request: NicheRequest = NicheRequest()) -> DataFrame:
+    """A probability map for a chosen target, covariates, period and region.
+
+    Only dated records that aren't fossils give cells. Excluded cells don't count
+    for the target or the size of the universe, but are scored like all others.
+    Where the target has no cell or all of them, the prior, and with it score and
+    probability, is NULL.
+    """
+    inp = Inputs(spark, base_dir)
+    occ = inp.store_occurrences()
+    counts = occ.where("species <> ''").groupBy("species").agg(F.count(F.lit(1)).alias("records"))
+    first = counts.orderBy(F.desc("records"), F.asc("species"))
+    target_name = reuse(first.offset(request.target_place - 1).limit(1).select("species"))
+    used = year_range_filter(fossil_filter(occ, include_fossils=False), *request.years)
+    within = region_cells_of(inp, request.region, request.grid)
+    present = reuse(species_cells(used, inp.specs(request.grid)).join(within, ["grid_id", "cell"], "left_semi"))
+    usable = complete_lineages(inp.catalog).where(prefix_filter(request.taxa)).select("species").distinct()
+    species = present.join(usable, "species", "left_semi").join(target_name, "species", "left_anti")
+    bins = bin_cells(inp.pixels, inp.bins.where(F.col("layer").isin(list(request.layers))), inp.specs(request.grid))
+    covariates = as_presence(species, bins.join(within, ["grid_id", "cell"], "left_semi"))
+    kept = F.col("cell") % request.excluded_divisor != 0
+    target = present.join(target_name, "species", "left_semi").where(kept).select("grid_id", "cell")
+    sizes = within.groupBy("grid_id").agg(F.count_if(kept).alias("n"), F.count(F.lit(1)).alias("n_region"))
+    counted = min_cells_filter(cooccurrence_counts(target, covariates, sizes), MIN_CELLS).join(sizes.select("grid_id", "n_region"), "grid_id")
+    fitted = reuse(with_statistics(counted, alpha_total="n_region"))
+    log_odds = prior(fitted.select("grid_id", "ni", "n").distinct())
+    scored = cell_scores(covariates, fitted).join(log_odds, "grid_id")
+    score = (F.col("score") + F.col("prior")).cast("decimal(18,2)")
+    return scored.select("cell", "covariates", score.alias("score"), logistic(score).alias("probability"))
+
+
 def cooccurrence_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Target, covariate and shared cell counts of every kept covariate."""
     ni = NicheInputs(Inputs(spark, base_dir), GRID)

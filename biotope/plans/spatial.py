@@ -6,12 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biotope.functions.dates import collection_year
+from biotope.functions.lineage import lineage_json
+from biotope.operators.filters import dated_filter, fossil_filter
 from biotope.operators.grid import grid_centroids, grid_polygons, grid_refined, points_to_cells
 from biotope.operators.presence import as_presence, bin_cells, cell_sets, species_cells, write_presence
 from biotope.operators.presence import items_in_cells as present_items
-from biotope.operators.records import RANKS, georeferenced, lineage_of_most_frequent, most_frequent_species
+from biotope.operators.records import RANKS, georeferenced, lineage_of_most_frequent
 from biotope.operators.spatial import area_cells, locate_points, region_cells
+from biotope.operators.taxonomy import species_surrogate_id
 from biotope.plans.inputs import Inputs
+from biotope.session import stored
 from biotope.sources.sinks import read_table, run_path, write_json_lines
 
 GRID = 1
@@ -158,20 +163,58 @@ def multi_resolution_presence(spark: SparkSession, base_dir: str) -> DataFrame:
     return sp.groupBy("grid_id", "species").agg(F.count(F.lit(1)).alias("n"))
 
 
-def presence_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write species and bin presence for every grid, partitioned by grid,
-    and report rows and distinct items per (grid, kind) of the stored table."""
-    inp = Inputs(spark, base_dir)
+def store_presence(inp: Inputs) -> DataFrame:
+    """Write species and bin presence on every grid, one folder per grid, and
+    return the stored table."""
     specs = inp.all_specs
     presence = as_presence(species_cells(inp.occ, specs), bin_cells(inp.pixels, inp.bins, specs))
-    path = run_path(spark, "presence")
+    path = run_path(inp.spark, "presence")
     write_presence(presence, path)
-    stored = read_table(spark, "presence", path)
-    return stored.groupBy("grid_id", "kind").agg(
+    return read_table(inp.spark, "presence", path)
+
+
+def presence_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store presence on all grids and report rows and distinct items per (grid, kind)."""
+    return store_presence(Inputs(spark, base_dir)).groupBy("grid_id", "kind").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("item").alias("items")
     ).select(F.col("grid_id").cast("int"), "kind", "rows", "items")
 
 
+def presence_request(
+    spark: SparkSession, base_dir: str, grid: int = 3, kingdom: str = "Plantae", min_records: int = 5
+) -> DataFrame:
+    """Cells of the requested species ids on a grid, for ids with more than
+    ``min_records`` dated records that have a point and aren't fossils.
+
+    The ids asked for are those of one kingdom. An id whose points all lie off the
+    grid has no cells.
+    """
+    inp = Inputs(spark, base_dir)
+    ids = species_surrogate_id(inp.catalog).where(F.col("kingdom") == kingdom)
+    occ = georeferenced(dated_filter(fossil_filter(inp.occ, include_fossils=False), include_undated=False))
+    records = stored(occ.join(ids, RANKS).select("species_id", "lon", "lat"), "requested_records")
+    counts = records.groupBy("species_id").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") > min_records)
+    cells = points_to_cells(records, inp.specs(grid)).select("species_id", "cell").distinct()
+    found = counts.join(ids.select("species_id", lineage_json("family").alias("lineage")), "species_id")
+    out = found.join(cell_sets(cells, ["species_id"]), "species_id", "left")
+    no_cells = F.array().cast("array<bigint>")
+    return out.select("species_id", "lineage", "records", F.coalesce("cells", no_cells).alias("cells"), F.coalesce("n", F.lit(0)).cast("int").alias("n"))
+
+
+def country_checklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Species recorded in each country, by where the points lie, with the number
+    of records and the first and last year."""
+    inp = Inputs(spark, base_dir)
+    occ = stored(georeferenced(inp.occ).where("species <> ''").select("record_id", "species", "lon", "lat", "event_date"), "located_records")
+    year = collection_year(F.col("event_date"))
+    listed = (
+        occ.join(locate_points(occ, inp.areas), "record_id")
+        .groupBy("area_id", "species")
+        .agg(F.count(F.lit(1)).alias("records"), F.min(year).alias("first_year"), F.max(year).alias("last_year"))
+    )
+    return listed.join(inp.areas.select("area_id", "country"), "area_id").select("area_id", "country", "species", "records", "first_year", "last_year")
+
+
 def species_cell_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per species, the sorted distinct occupied cells of grid 1 and their count."""
     inp = Inputs(spark, base_dir)
@@ -285,9 +328,3 @@ def json_export(spark: SparkSession, base_dir: str, grid: int = GRID) -> DataFra
     folder = write_json_lines(docs, f"species_presence_{grid}")
     back = spark.read.text(folder).select(F.from_json("value", "species string, n long").alias("d"))
     return back.select("d.species", "d.n")
-
-
-def most_frequent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The species text with most deduplicated records."""
-    return most_frequent_species(Inputs(spark, base_dir).occ)
-

@@ -7,18 +7,20 @@ covariates and universe, no excluded cells.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotope.functions.stats import round2
 from biotope.operators.grid import grid_polygons
-from biotope.operators.niche import ITEM_KEYS
+from biotope.operators.niche import ITEM_KEYS, prior
 from biotope.operators.spatial import region_cells
 from biotope.operators.validation import TEST, TRAIN, cell_folds, fold_cell_scores, fold_counts, fold_models, fold_table
 from biotope.plans.inputs import Inputs, NicheInputs, reuse
 from biotope.plans.niche import MIN_CELLS, decile_of
 from biotope.plans.spatial import _taxon_group_cells
-from biotope.sources.sinks import run_path, write_run, write_table
+from biotope.sources.sinks import drop_result, has_result, run_path, write_result, write_run, write_table
 
 K = 5
 SEED = 42
@@ -36,10 +38,14 @@ class CrossValidation:
         # folds, models and fold scores are bounded by cells x folds and each
         # is read by several branches, so they are kept once computed
         self.folds = reuse(cell_folds(self.ni.target, self.universe_cells, k, seed))
-        self.counts = fold_counts(self.ni.target, self.ni.covariates, self.folds, self.universe_cells, k)
-        self.models = reuse(fold_models(self.counts, MIN_CELLS))
         self._scores = None
 
+    @cached_property
+    def models(self) -> DataFrame:
+        """The model of each fold, fitted when it is first asked for."""
+        counts = fold_counts(self.ni.target, self.ni.covariates, self.folds, self.universe_cells, self.k)
+        return reuse(fold_models(counts, MIN_CELLS))
+
     def cell_scores(self) -> DataFrame:
         if self._scores is None:
             self._scores = reuse(fold_cell_scores(self.ni.covariates, self.models, self.folds))
@@ -124,6 +130,27 @@ def cv_associations(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv.models.select("fold", *ITEM_KEYS, "ni", "nj", "nij", "n", "epsilon", "score")
 
 
+def cv_associations_excluded(spark: SparkSession, base_dir: str, divisor: int = 101) -> DataFrame:
+    """The associations of each fold without the cells that the user excludes,
+    here those whose id is divisible by ``divisor``. They leave no other trace:
+    all other cells stay in their fold."""
+    cv = CrossValidation(spark, base_dir)
+    excluded = cv.universe_cells.where(F.col("cell") % divisor == 0)
+    counts = fold_counts(cv.ni.target, cv.ni.covariates, cv.folds, cv.universe_cells, cv.k, excluded)
+    return fold_models(counts, MIN_CELLS).select("fold", *ITEM_KEYS, "ni", "nj", "nij", "n", "epsilon", "score")
+
+
+def drop_result_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store two fold tables as result tables, drop the first by name, and tell
+    which of them is still there, with how many rows."""
+    tables = {"species_folds": species_folds(spark, base_dir), "taxon_group_folds": taxon_group_folds(spark, base_dir)}
+    for name, folds in tables.items():
+        write_result(folds, name)
+    drop_result(spark, "species_folds")
+    rows = [(name, has_result(spark, name), spark.table(name).count() if has_result(spark, name) else None) for name in tables]
+    return spark.createDataFrame(rows, "table_name string, present boolean, rows long")
+
+
 def cv_mean_cell_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean training score of each cell over the folds where it has one."""
     cv = CrossValidation(spark, base_dir)
@@ -150,6 +177,32 @@ def decile_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     return b.select("fold", "decile", "max_score", "min_score", "sum_score", "avg_score")
 
 
+def decile_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cells of each fold and decile, ascending, to draw the report on a map."""
+    cells = CrossValidation(spark, base_dir).train_deciles().groupBy("fold", "decile").agg(F.array_sort(F.collect_list("cell")).alias("cells"))
+    return cells.select("fold", "decile", "cells", F.size("cells").alias("n"))
+
+
+def decile_report_prior(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The decile report with each fold's prior log-odds added to every score.
+
+    The prior moves all scores of a fold alike, so deciles and recall stay as they
+    are. A fold whose target has no cell or all of them has no prior and no row.
+    """
+    cv = CrossValidation(spark, base_dir)
+    priors = prior(cv.models.select("grid_id", "fold", "ni", "n").distinct(), ["grid_id", "fold"]).where("prior is not null")
+    sizes = cv.train_deciles().groupBy("grid_id", "fold", "decile").agg(F.count(F.lit(1)).alias("_n"))
+    report = cv.bounds().join(cv.recall(), ["grid_id", "fold", "decile"]).join(priors, ["grid_id", "fold"]).join(sizes, ["grid_id", "fold", "decile"])
+
+    def moved(c: str, by=F.col("prior")):
+        return (F.col(c) + by).cast("decimal(18,2)").alias(c)
+
+    mean = round2((F.col("sum_score") + F.col("prior") * F.col("_n")).cast("double") / F.col("_n")).alias("avg_score")
+    return report.select(
+        "fold", "decile", "prior", moved("max_score"), moved("min_score"), moved("sum_score", F.col("prior") * F.col("_n")), mean, "tp", "fn", "unscored", "recall"
+    )
+
+
 def decile_composition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fold and decile, the covariates present and in how many cells."""
     cv = CrossValidation(spark, base_dir)
@@ -175,9 +228,6 @@ def decile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     fold_path = run_path(spark, "folds_decile_report")
     stored = write_table(cv.folds, "folds_decile_report", path=fold_path)
     cv.folds = stored
-    cv.counts = fold_counts(cv.ni.target, cv.ni.covariates, stored, cv.universe_cells, cv.k)
-    cv.models = reuse(fold_models(cv.counts, MIN_CELLS))
-    cv._scores = None
     report = cv.bounds().join(cv.recall(), ["grid_id", "fold", "decile"]).select(
         "fold", "decile", "max_score", "min_score", "sum_score", "avg_score", "tp", "fn", "unscored", "recall"
     )

@@ -74,6 +74,39 @@ def run_path(spark: SparkSession, name: str) -> str:
     return f"{table_path(spark, name)}/run-{uuid.uuid4().hex}"
 
 
+_made_here: dict[str, str] = {}
+
+
+def write_result(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as result table ``name`` of the session's catalogue, in place
+    of an earlier one, and return the stored table. The earlier one's rows stay
+    in its folder, so results that were returned before remain readable."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    drop_result(df.sparkSession, name, with_data=False)
+    df.sparkSession.catalog.createTable(name, path=path, source="parquet")
+    _made_here[name] = path
+    return df.sparkSession.read.parquet(path)
+
+
+def has_result(spark: SparkSession, name: str) -> bool:
+    """Whether there is a result table ``name`` to read with ``spark.table``."""
+    return spark.catalog.tableExists(name)
+
+
+def drop_result(spark: SparkSession, name: str, with_data: bool = True) -> None:
+    """Drop result table ``name``; without such a table nothing happens.
+
+    Its rows are deleted too if this process wrote them. Those of earlier runs
+    may still be in use elsewhere and stay in their folder.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    path = _made_here.pop(name, None)
+    if path and with_data:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_table(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(path or table_path(spark, name))
 
