@@ -43,9 +43,9 @@ def region_cells_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return region_cells(inp.specs(GRID), None, inp.areas, inp.regions).select("region_id", "cell")
 
 
-def _in_region(inp: Inputs, region: int) -> DataFrame:
-    """(record_id, area_id) of georeferenced records inside the region."""
-    pts = georeferenced(inp.occ).select("record_id", "lon", "lat")
+def _in_region(inp: Inputs, region: int, occ: DataFrame | None = None) -> DataFrame:
+    """(record_id, area_id) of georeferenced records (default: all) inside the region."""
+    pts = georeferenced(inp.occ if occ is None else occ).select("record_id", "lon", "lat")
     located = locate_points(pts, inp.areas)
     members = inp.regions.where(F.col("region_id") == region).select("area_id").distinct()
     return located.join(members, "area_id", "left_semi")
@@ -256,9 +256,8 @@ def taxon_group_cells(spark: SparkSession, base_dir: str, region: int = 1) -> Da
 
 def _taxon_group_cells(inp: Inputs, region: int) -> DataFrame:
     family = lineage_of_most_frequent(inp.occ).select("family")
-    group = inp.occ.join(family, "family", "left_semi")
-    inside = _in_region(inp, region).select("record_id")
-    recs = georeferenced(group).join(inside, "record_id", "left_semi")
+    group = stored(georeferenced(inp.occ.join(family, "family", "left_semi")), "family_records")
+    recs = group.join(_in_region(inp, region, group), "record_id", "left_semi")
     return species_cells(recs, inp.specs(GRID)).select("grid_id", "cell").distinct()
 
 
@@ -297,8 +296,8 @@ def taxon_species_counts(
     """Distinct species under each taxon of ``rank`` below a parent taxon,
     counting only records inside a region."""
     inp = Inputs(spark, base_dir)
-    inside = _in_region(inp, region).select("record_id")
-    recs = inp.occ.where(F.col(parent) == value).join(inside, "record_id", "left_semi")
+    group = stored(inp.occ.where(F.col(parent) == value), "group_records")
+    recs = group.join(_in_region(inp, region, group), "record_id", "left_semi")
     return (
         recs.where(F.col(rank) != "")
         .groupBy(rank)

@@ -2,10 +2,12 @@
 
 import math
 import os
+import random
 from fractions import Fraction as Q
 
 import pyarrow.parquet as pq
 
+from biotope.operators.spatial import locate_points
 from biotope.plans import spatial
 from conftest import data_dir
 
@@ -152,3 +154,43 @@ def test_taxon_species_counts_match_brute_force(spark):
                 want[rec.family].add(rec.species)
     got = {r.family: r.species for r in spatial.taxon_species_counts(spark, base).collect()}
     assert got == {f: len(s) for f, s in want.items()}
+
+
+def test_points_in_an_area_with_thousands_of_edges(spark):
+    """A made-up star with a hole, and points inside, outside, on its corners and far away."""
+    draw = random.Random(1)
+
+    def ring(n, inner, outer):
+        turns = [2 * math.pi * i / n for i in range(n)]
+        points = [(r * math.cos(t) + 3, r * math.sin(t) - 2) for i, t in enumerate(turns) for r in [inner if i % 2 else outer]]
+        return [*points, points[0]]
+
+    shape = [[ring(4000, 3, 5), ring(300, 0.7, 0.9)]]
+    areas = spark.createDataFrame([(7, shape), (9, [[ring(3, 9, 9)]])], "area_id int, geom array<array<array<struct<x double, y double>>>>")
+    points = [(draw.uniform(-4, 10), draw.uniform(-9, 5)) for _ in range(1500)] + shape[0][0][:20] + [(1e300, 0.0), (None, 1.0), (math.nan, 1.0)]
+    frame = spark.createDataFrame([(str(i), *p) for i, p in enumerate(points)], "record_id string, lon double, lat double")
+    exact = {7: [[(Q(x), Q(y)) for x, y in r] for r in shape[0]], 9: [[(Q(x), Q(y)) for x, y in ring(3, 9, 9)]]}
+    want = {}
+    for i, (x, y) in enumerate(points[:1520]):
+        hits = [a for a, part in exact.items() if _in_part((Q(x), Q(y)), part)]
+        if hits:
+            want[str(i)] = hits[0]
+    assert {r.record_id: r.area_id for r in locate_points(frame, areas).collect()} == want
+    assert locate_points(frame, areas.limit(0)).count() == 0
+
+
+def test_country_checklist_counts_located_records(spark):
+    base = data_dir("sf0.001")
+    occ = spatial.Inputs(spark, base).occ.where("species <> ''").collect()
+    areas = _areas(base)
+    want = {}
+    for rec in occ:
+        if rec.lon is None or rec.lat is None or math.isnan(rec.lon) or math.isnan(rec.lat):
+            continue
+        hits = [a for a, shape in sorted(areas.items()) if any(_in_part((Q(rec.lon), Q(rec.lat)), part) for part in shape)]
+        if hits:
+            head = rec.event_date.split("-")[0]
+            want.setdefault((hits[0], rec.species), []).append(int(head) if head.isdigit() else None)
+    got = {(r.area_id, r.species): (r.records, r.first_year, r.last_year) for r in spatial.country_checklist(spark, base).collect()}
+    years = {k: [y for y in v if y is not None] for k, v in want.items()}
+    assert got == {k: (len(v), min(years[k], default=None), max(years[k], default=None)) for k, v in want.items()}
