@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from biotope.functions.stats import round2
 from biotope.operators.grid import grid_polygons
 from biotope.operators.niche import ITEM_KEYS, prior
+from biotope.operators.presence import bin_cells, species_cells
 from biotope.operators.spatial import region_cells
+from biotope.operators.survey import cell_groups, fold_groups, survey_recall
 from biotope.operators.validation import TEST, TRAIN, cell_folds, fold_cell_scores, fold_counts, fold_models, fold_table
 from biotope.plans.inputs import Inputs, NicheInputs, reuse
 from biotope.plans.niche import MIN_CELLS, decile_of
 from biotope.plans.spatial import _taxon_group_cells
+from biotope.session import stored
 from biotope.sources.sinks import drop_result, has_result, run_path, write_result, write_run, write_table
 
 K = 5
@@ -226,8 +229,7 @@ def decile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     table this job wrote is removed at the end."""
     cv = CrossValidation(spark, base_dir)
     fold_path = run_path(spark, "folds_decile_report")
-    stored = write_table(cv.folds, "folds_decile_report", path=fold_path)
-    cv.folds = stored
+    cv.folds = write_table(cv.folds, "folds_decile_report", path=fold_path)
     report = cv.bounds().join(cv.recall(), ["grid_id", "fold", "decile"]).select(
         "fold", "decile", "max_score", "min_score", "sum_score", "avg_score", "tp", "fn", "unscored", "recall"
     )
@@ -243,3 +245,16 @@ def _drop_folder(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+
+
+def species_model_survey(spark: SparkSession, base_dir: str, grid: int = 2, min_cells: int = 20) -> DataFrame:
+    """Whose distribution can a climate and land-cover model predict? Recall per
+    decile for every species with at least ``min_cells`` cells, summed over folds."""
+    inp = Inputs(spark, base_dir)
+    specs = inp.specs(grid)
+    presence = reuse(species_cells(inp.occ.where("species <> ''"), specs))
+    targets = presence.groupBy("species").agg(F.count(F.lit(1)).alias("cells")).where(F.col("cells") >= min_cells)
+    cells = stored(cell_groups(grid_polygons(specs).select("cell"), bin_cells(inp.pixels, inp.bins, specs)), "cell_groups")
+    groups = stored(fold_groups(targets, presence, cells, K, SEED), "fold_groups")
+    recall = F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn")))
+    return survey_recall(groups, K, MIN_CELLS).join(targets, "species").select("species", "decile", "cells", "tp", "fn", "unscored", recall.alias("recall"))
