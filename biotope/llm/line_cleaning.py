@@ -57,15 +57,39 @@ MAX_REPEATED = 20
 _SYMBOL_BYTES = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
 _SEPARATOR_BYTES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
+#: Longer lines are whole paragraphs and not wrapped.
+MAX_WIDTH = 120
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, n_removed_lines long, share_left double, clean_text string"
 )
 
 
-def line_fault(line: str) -> str | None:
-    """Why a line is not prose, or None: ``symbols``, ``navigation``,
-    ``capitals``, ``boilerplate``, ``stutter`` or ``punctuation``."""
+def ended_sentences(lines: list[str]) -> list[bool]:
+    """Which lines belong to a sentence that ends on them or, in text wrapped at a
+    fixed width, on a later line.
+
+    A line runs on where the next one's first word didn't fit on it any more.
+    """
+    ended = [False] * len(lines)
+    start = 0
+    while start < len(lines):
+        stop = start
+        while stop < len(lines) and not lines[stop].isspace() and lines[stop]:
+            stop += 1
+        width = max(map(len, lines[start:stop]), default=0)
+        runs_on = False
+        for i in range(stop - 1, start - 1, -1):
+            ended[i] = SENTENCE_END.search(lines[i]) is not None or runs_on and ended[i + 1]
+            if i > start and width <= MAX_WIDTH:
+                runs_on = len(lines[i - 1].rstrip()) + 1 + len(lines[i].split(maxsplit=1)[0]) > width
+        start = stop + 1
+    return ended
+
+
+def line_fault(line: str, ended: bool = False) -> str | None:
+    """Why a line is not prose, or None: ``symbols``, ``navigation``, ``capitals``,
+    ``boilerplate``, ``stutter`` or, unless its sentence has ``ended``, ``punctuation``."""
     own = line.split()
     n = len(own)
     if not n:
@@ -80,7 +104,7 @@ def line_fault(line: str) -> str | None:
         return "boilerplate"
     if n >= SENTENCE_WORDS and sum(map(str.__eq__, own, own[1:])) >= MAX_STUTTER * n:
         return "stutter"
-    if n >= SENTENCE_WORDS and not SENTENCE_END.search(line) and 2 * len(UNMARKED.findall(line)) < len("".join(own)):
+    if n >= SENTENCE_WORDS and not ended and not SENTENCE_END.search(line) and 2 * len(UNMARKED.findall(line)) < len("".join(own)):
         return "punctuation"
     return None
 
@@ -90,13 +114,14 @@ def clean_lines(text: str) -> tuple[str, int, int, float]:
     repeat an earlier one, the number removed, and the share of characters left."""
     seen: set[str] = set()
     good, repeats, removed, lost, total = [], 0, 0, 0, 0
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    for line, ended in zip(lines, ended_sentences(lines)):
         if line.strip(" \t\r\v\f"):
             total += len(line)
             again = line in seen
             repeats += again
             seen.add(line)
-            if again or line_fault(line):
+            if again or line_fault(line, ended):
                 removed += 1
                 lost += len(line)
                 continue

@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +23,8 @@ from biotope.session import stored
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>]|["'])*?)(?:>|\Z)""", re.S
 )
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s/]|\Z)""", re.I)
+#: One attribute after the other, so that names and words inside a value are passed over with it.
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
@@ -36,6 +38,8 @@ ASIDE_WORDS = frozenset(
     " footer header hidden menu modal nav navbar navigation newsletter notice pagination popup promo related replies responses"
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that mark what readers wrote, which may well be longer than the article.
+COMMENT_WORDS = frozenset("comment comments disqus replies responses".split())
 #: Elements that begin a new block of text.
 BLOCKS = frozenset(
     "address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li"
@@ -64,28 +68,66 @@ class Page(NamedTuple):
     containers: list[Container]
 
 
-def _is_aside(tag: str, attributes: str) -> tuple[bool, str]:
-    """Whether an element is beside the article, and its name in a path."""
+class Element(NamedTuple):
+    """An open element."""
+
+    tag: str
+    path: str
+    first_block: int
+    #: It or one around it is beside the article for certain.
+    aside: bool
+    #: Number of the innermost element around it whose name says it is beside the article.
+    named: int
+
+
+class Names(NamedTuple):
+    """The words in a class and id: those of ``ASIDE_WORDS``, and whether there are others."""
+
+    aside: frozenset[str]
+    others: bool
+
+
+class Named:
+    """An element that is beside the article by its class or id.
+
+    A wrapper may be named after the sidebar it has, or lacks. So the name only
+    counts if the element doesn't hold the article itself. How much text it holds
+    tells nothing where the name has no other word, or where readers wrote it.
+    """
+
+    def __init__(self, around: int, names: Names):
+        self.around, self.comments, self.mixed = around, not COMMENT_WORDS.isdisjoint(names.aside), names.others
+        self.size = 0
+        self.holds_main = False
+
+
+def _read_tag(tag: str, attributes: str) -> tuple[bool, Names, str]:
+    """Whether an element is beside the article for certain, the words in its class
+    and id, and its name in a path."""
     if not attributes.strip():
-        return tag in ASIDE, tag
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    names = f"{found.get('class', '')} {found.get('id', '')}".lower()
+        return tag in ASIDE, Names(frozenset(), False), tag
+    found: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(attributes):
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
     aside = tag in ASIDE or "hidden" in found or found.get("aria-hidden", "").lower() == "true" or found.get("role", "").lower() in ASIDE_ROLES
+    words = set(WORDS.findall(f"{found.get('class', '')} {found.get('id', '')}".lower()))
+    names = Names(ASIDE_WORDS & words, bool(words - ASIDE_WORDS))
     # Numbers in classes differ from page to page; without them the paths of a host's pages agree.
     general = ".".join(sorted({re.sub(r"[-_]*\d+", "", c) for c in found.get("class", "").lower().split()} - {""}))
-    aside = aside or tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(WORDS.findall(names))
-    return aside, f"{tag}.{general}" if general else tag
+    return aside, names, f"{tag}.{general}" if general else tag
 
 
 def read_page(text: str) -> Page:
     """Read the markup leniently, as browsers do, without what is beside the article."""
     blocks: list[str] = []
-    links = [0]
-    sizes = [0]
+    unlinked: list[int] = []
+    owners: list[int] = []
     parts: list[str] = []
-    containers: list[Container] = []
-    #: Open elements: tag, path, first block, and whether it or one around it is aside.
-    stack: list[tuple[str, str, int, bool]] = [("", ">body", 0, False)]
+    ranges: list[tuple[str, str, int, int]] = []
+    named: list[Named] = []
+    #: Unlinked text and innermost named element of each article.
+    articles: list[tuple[int, int]] = []
+    stack = [Element("", ">body", 0, False, -1)]
     linked = 0
 
     def end_block() -> None:
@@ -94,25 +136,26 @@ def read_page(text: str) -> Page:
             block = " ".join(html.unescape("".join(parts)).split())
             if block:
                 blocks.append(block)
-                sizes.append(sizes[-1] + len(block))
-                links.append(links[-1] + min(linked, len(block)))
+                unlinked.append(len(block) - min(linked, len(block)))
+                owners.append(stack[-1].named)
             parts.clear()
         linked = 0
 
     def close() -> None:
-        tag, path, first, aside = stack.pop()
-        if tag in BLOCKS:
+        element = stack[-1]
+        if element.tag in BLOCKS:
             end_block()
-        if tag in CONTAINERS and not aside and len(blocks) > first:
-            size = sizes[len(blocks)] - sizes[first]
-            link = links[len(blocks)] - links[first]
-            containers.append(Container(path, first, len(blocks), (size - 2 * link) * TAG_WEIGHT.get(tag, 1.0)))
+        stack.pop()
+        if element.tag in CONTAINERS and not element.aside and len(blocks) > element.first_block:
+            ranges.append((element.tag, element.path, element.first_block, len(blocks)))
+            if element.tag == "article":
+                articles.append((sum(unlinked[element.first_block :]), element.named))
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece and not stack[-1][3]:
+        if piece and not stack[-1].aside:
             parts.append(piece)
-            if any(x[0] == "a" for x in stack[-3:]):
+            if any(x.tag == "a" for x in stack[-3:]):
                 linked += len(piece)
 
     at = 0
@@ -123,34 +166,90 @@ def read_page(text: str) -> Page:
             continue
         tag = m[2].lower()
         if m[1]:
-            if any(x[0] == tag for x in stack):
-                while stack[-1][0] != tag:
+            if any(x.tag == tag for x in stack):
+                while stack[-1].tag != tag:
                     close()
                 close()
             elif tag in BLOCKS:
                 end_block()
             continue
         if tag in BLOCKS or tag in ASIDE:
-            while stack[-1][0] in ENDS.get(tag, ()):
+            while stack[-1].tag in ENDS.get(tag, ()):
                 close()
-            if not stack[-1][3]:
+            if not stack[-1].aside:
                 end_block()
         if tag in VOID:
             continue
-        aside, name = _is_aside(tag, m[3])
+        aside, names, name = _read_tag(tag, m[3])
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(text, at)
             at = end.end() if end else len(text)
             continue
         if not m[3].endswith("/") or tag in BLOCKS:
+            around = stack[-1]
+            inside = around.named
+            if tag == "main" and not around.aside:
+                _mark_main(named, inside)
+            if names.aside and tag in BLOCKS:
+                # The page's own frame and article are never beside it; an article inside comments may be one.
+                if tag not in ("html", "body", "main", "article") or tag == "article" and inside >= 0 and COMMENT_WORDS & names.aside:
+                    named.append(Named(inside, names))
+                    inside = len(named) - 1
+            elif names.aside:
+                aside = True
             # Both tags may be left out, so they make no difference to a path.
-            path = stack[-1][1] if tag in ("html", "body") else f"{stack[-1][1]}>{name}"
-            stack.append((tag, path, len(blocks), stack[-1][3] or aside))
+            path = around.path if tag in ("html", "body") else f"{around.path}>{name}"
+            stack.append(Element(tag, path, len(blocks), around.aside or aside, inside))
     add(text[at:])
     while len(stack) > 1:
         close()
     end_block()
-    return Page(blocks, containers)
+    return _without_named(blocks, unlinked, owners, ranges, named, articles)
+
+
+def _mark_main(named: list[Named], inside: int) -> None:
+    while inside >= 0:
+        named[inside].holds_main = True
+        inside = named[inside].around
+
+
+def _without_named(blocks: list[str], unlinked: list[int], owners: list[int], ranges: list, named: list[Named], articles: list) -> Page:
+    """Leave out the elements that are beside the article by name, unless they hold
+    it: a ``main`` element, the page's longest article, or most of its text."""
+    total = 0
+    for size, owner in zip(unlinked, owners):
+        by_readers = False
+        around = owner
+        while around >= 0:
+            named[around].size += size
+            by_readers |= named[around].comments
+            around = named[around].around
+        total += 0 if by_readers else size
+    own = [(size, -i) for i, (size, inside) in enumerate(articles) if not _in_comments(named, inside)]
+    if own:
+        _mark_main(named, articles[-max(own)[1]][1])
+    dropped: list[bool] = []
+    for element in named:
+        holds = element.holds_main or element.mixed and not element.comments and 2 * element.size > total
+        dropped.append(not holds or element.around >= 0 and dropped[element.around])
+    kept = [owner < 0 or not dropped[owner] for owner in owners]
+    before = [0, *accumulate(kept)]
+    free = [0, *accumulate(size if keep else 0 for size, keep in zip(unlinked, kept))]
+    sizes = [0, *accumulate(len(block) if keep else 0 for block, keep in zip(blocks, kept))]
+    containers = []
+    for tag, path, first, last in ranges:
+        if before[last] > before[first]:
+            size, link = sizes[last] - sizes[first], sizes[last] - sizes[first] - free[last] + free[first]
+            containers.append(Container(path, before[first], before[last], (size - 2 * link) * TAG_WEIGHT.get(tag, 1.0)))
+    return Page([block for block, keep in zip(blocks, kept) if keep], containers)
+
+
+def _in_comments(named: list[Named], inside: int) -> bool:
+    while inside >= 0:
+        if named[inside].comments:
+            return True
+        inside = named[inside].around
+    return False
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 
 import corpus_pipeline
@@ -128,6 +129,17 @@ def test_sentences_of_other_scripts_stay(line):
     assert line_cleaning.line_fault(line.rstrip("।۔؟")) == (None if line[0] == "น" else "punctuation")
 
 
+def test_wrapped_prose_stays(spark):
+    """Made-up paragraphs, each wrapped at 72 characters, and lines that no sentence ends."""
+    draw = random.Random(3)
+    prose = [" ".join("w" * draw.randint(1, 12) + str(i) for i in range(60)) + "." for _ in range(3)]
+    wrapped = "\n\n".join(textwrap.fill(p, 72) for p in prose)
+    loose = "\n".join(" ".join(f"{c}{i}" for i in range(9 + 3 * n)) for n, c in enumerate("abcdef"))
+    got = {r.doc_id: r for r in line_cleaning.judge_lines(table(spark, [wrapped, loose])).collect()}
+    assert got[0].kept and got[0].clean_text == wrapped and got[0].n_removed_lines == 0
+    assert not got[1].kept and got[1].n_removed_lines >= 5
+
+
 def test_mix_meets_its_targets(spark):
     sources = {i: None if i % 10 == 9 else "a" if i % 3 else "b" for i in range(900)}
     texts = [prose(i, 5 + i % 20) for i in range(900)]
@@ -257,3 +269,25 @@ def test_pages_of_a_host_agree(spark):
     got = {r.page_id: r.text for r in pages.extract_pages(docs).collect()}
     assert [got[i] for i in range(6)] == [f"Title {i} One word & more two" for i in range(6)]
     assert got[6] == "x" and got[7] == "" and got[8] == "plain"
+
+
+ARTICLE = "<p>" + "The river rose by two metres overnight. " * 8 + "</p>"
+
+
+@pytest.mark.parametrize("around", ["<body>{}</body>", "<body><main>{}</main></body>", "<body><article>{}</article></body>"])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap">{}<div class="sidebar">beside</div></div>',
+        '<div class="content no-sidebar">{}</div>',
+        '<div class="post social">{}</div><div class="social">beside</div>',
+        '<div class="has-menu">{}</div>',
+        '<div data-role="form">{}</div><div role="form">beside</div>',
+        '<div data-hidden="x">{}</div><div hidden>beside</div>',
+        '<div title="The hidden city">{}</div>',
+        '<section class="menu-page"><div class="post">{}</div></section><div class="comments"><p>' + "beside " * 900 + "</p></div>",
+    ],
+)
+def test_articles_in_oddly_named_wrappers_stay(around, wrapper):
+    text = pages.main_text(around.format(wrapper.format(ARTICLE)), [])
+    assert text == ARTICLE[3:-4].strip()
