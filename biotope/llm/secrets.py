@@ -3,12 +3,14 @@
 Passwords and keys must not reach a training corpus. Patterns find the usual
 forms. A linear-chain conditional random field then tags further tokens as the
 begin of a secret, inside one, or outside, from their shape, the words around
-them and features of the whole document. It learns from the patterns' own finds
-in a bounded sample, so it generalises them to forms that the patterns miss.
+them and features of the whole document. It learns from the patterns' finds in a
+bounded sample, as they stand and written in other ways that no pattern matches,
+so that it knows a secret by itself and by its company, not by the pattern.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import re
@@ -31,8 +33,15 @@ KINDS = ("assign", "access", "hex", "tagged")
 #: What documents with a pattern's find contain at least; used to draw the sample.
 HINT = r"(?i)(?:passw|secret|token|api_?key)[^\n]{0,6}[:=]|AKIA|[0-9a-f]{24}"
 
-#: A token that may belong to a secret; it also needs a digit. All other tokens are outside.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{8,}")
+#: A token that may belong to a secret; it also needs a digit, or a capital after a
+#: small letter. All other tokens are outside.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{6,}")
+INNER_CAPITAL = re.compile(r"[a-z][A-Z]")
+#: Other ways in which people write a secret down.
+FORMS = (
+    "password is {}", "the password {} works", "pw {}", "passphrase {}", "Authorization: Bearer {}", "auth {}", "credentials admin / {}",
+    "log in with {}", "key {}", "api key is {}", "use {} to sign in", "--token {}", "-p {}", "secret {}", "{}",
+)
 #: Documents with and without a hint that the tagger is fitted on, each at most.
 SAMPLE = 1500
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -41,6 +50,10 @@ REPLACEMENT = "<secret>"
 REACH = 48
 
 
+#: Times that a document with secrets is learned from with others in their place.
+REWRITTEN = 4
+
+
 class Secret(NamedTuple):
     """Span ``start`` to ``end`` in code points; the secret itself begins at ``value``."""
 
@@ -95,7 +108,7 @@ def chains(text: str) -> Iterator[list[tuple[int, int]]]:
     """
     chain: list[tuple[int, int]] = []
     for m in CANDIDATE.finditer(text):
-        if m[0].isalpha() or not any(map(str.isdigit, m[0])):
+        if not any(map(str.isdigit, m[0])) and not INNER_CAPITAL.search(m[0]):
             continue
         if chain and any(map(str.isalnum, text[chain[-1][1] : m.start()])):
             yield chain
@@ -199,9 +212,30 @@ def fit_tagger(examples: list[tuple[list[list[str]], list[int]]], steps: int = 1
     return Tagger({f: tuple(w) for f, w in zip(names, weights.tolist())}, (moves + blocked).tolist())
 
 
-def examples(text: str, longest: int = 32) -> Iterator[tuple[list[list[str]], list[int]]]:
-    """Chains of a document, tagged by the fixed patterns; cut at ``longest`` tokens."""
-    secrets = pattern_secrets(text)
+def rewritten(text: str, secrets: list[Secret], turn: int) -> tuple[str, list[Secret]]:
+    """The text with other secrets in place of its own, and where they are then.
+
+    A hash of the old secret and of ``turn`` chooses one of ``FORMS`` and gives the
+    new secret, 8 to 31 letters and digits, or leaves the old one as it is.
+    """
+    parts, moved, at, length = [], [], 0, 0
+    for s in secrets:
+        if s.start < at:
+            continue
+        value = text[s.value : s.end]
+        chance = hashlib.sha256(f"{turn}:{value}".encode()).digest()
+        before, _, after = FORMS[chance[0] % len(FORMS)].partition("{}")
+        if chance[1] % 4:
+            value = base64.b64encode(chance[4:], b"Zq").decode()[: 8 + chance[2] % 24]
+        parts += [text[at : s.start], before, value, after]
+        start = length + s.start - at + len(before)
+        moved.append(Secret(start, s.kind, start + len(value), start))
+        length, at = start + len(value) + len(after), s.end
+    return "".join([*parts, text[at:]]), moved
+
+
+def examples(text: str, secrets: list[Secret], longest: int = 32) -> Iterator[tuple[list[list[str]], list[int]]]:
+    """Chains of a document, tagged by its secrets; cut at ``longest`` tokens."""
     about = file_features(text)
     for chain in chains(text):
         tags, last = [], None
@@ -215,14 +249,24 @@ def examples(text: str, longest: int = 32) -> Iterator[tuple[list[list[str]], li
             yield features[i : i + longest], tags[i : i + longest]
 
 
+def document_examples(text: str) -> Iterator[tuple[list[list[str]], list[int]]]:
+    """The chains of a document as it is, and with its secrets written in other ways."""
+    secrets = pattern_secrets(text)
+    yield from examples(text, secrets)
+    for turn in range(REWRITTEN if secrets else 0):
+        yield from examples(*rewritten(text, secrets, turn))
+
+
 def learn_tagger(documents: DataFrame, sample: int = SAMPLE) -> Tagger:
     """Fit the tagger on at most ``sample`` documents with a secret's hint and as
     many without one but with digits, drawn by the hash of their text."""
     texts = documents.select("text", F.xxhash64("text").alias("draw"), F.col("text").rlike(HINT).alias("hint"))
     texts = texts.where(F.col("hint") | F.col("text").rlike("[0-9]{2}"))
-    drawn = [texts.where(F.col("hint") == hint).orderBy("draw", "text").limit(sample).select("text") for hint in (True, False)]
-    rows = drawn[0].union(drawn[1]).toLocalIterator()
-    return fit_tagger([example for row in rows for example in examples(row.text)])
+    # Only hashes are ranked; the texts themselves are fetched afterwards.
+    hashes = texts.select("hint", "draw").distinct()
+    drawn = hashes.where("hint").orderBy("draw").limit(sample).union(hashes.where("not hint").orderBy("draw").limit(sample))
+    rows = texts.join(F.broadcast(drawn), ["hint", "draw"]).dropDuplicates(["draw"]).orderBy("draw").select("text").toLocalIterator()
+    return fit_tagger([example for row in rows for example in document_examples(row.text)])
 
 
 def find_secrets(text: str, tagger: Tagger) -> tuple[list[Secret], list[Secret]]:

@@ -98,6 +98,28 @@ def test_secrets(spark):
     assert clean[0] == 'token = "<secret>" and <secret>' and clean[2] == texts[2]
 
 
+def test_tagger_knows_secrets_that_no_pattern_matches(spark):
+    """All keys, passwords and numbers here are made up for the test."""
+    draw = random.Random(7)
+
+    def letters(n, kinds="abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"):
+        return "".join(draw.choice(kinds) for _ in range(n))
+
+    known = [f'{prose(i, 30)}\ntoken = "{letters(40, "0123456789abcdef")}"\n{prose(i + 900, 20)}' for i in range(150)]
+    numbers = ["2024-05-17", "10.20.30.40", "+4930123456", "version2.1", "3,500,000", "4111111111111111", "ann@mail2.example.com", "JavaScript"]
+    plain = [f"{prose(i + 500, 20)} {numbers[i % len(numbers)]} {prose(i + 700, 20)}" for i in range(150)]
+    tagger = secrets.learn_tagger(table(spark, known + plain))
+    found = 0
+    for i in range(100):
+        value = letters(draw.randint(10, 24)) + "7"
+        text = f"{prose(i, 9)} {('password is', 'connect with key', 'Authorization: Bearer', 'login bob')[i % 4]} {value} {prose(i + 50, 9)}"
+        base, more = secrets.find_secrets(text, tagger)
+        assert not base
+        found += [text[s.start : s.end] for s in more] == [value]
+    assert found >= 60
+    assert not [t for t in plain if any(secrets.find_secrets(t, tagger))]
+
+
 def test_tagger_finds_the_best_chain():
     weights = {"key": (0.0, 2.0, 0.5), "more": (0.2, 0.0, 1.0)}
     tagger = secrets.Tagger(weights, [[0.1, 0.0, -1e4], [0.0, -0.5, 0.3], [0.0, -0.5, 0.2]])
