@@ -1,190 +1,180 @@
 """Score texts with a probabilistic suffix tree learned from the corpus.
 
-The tree predicts each character of a text (a UTF-8 byte, with A to Z as a to z
-and all white space as a space) from the longest context before it that it
-knows. Contexts vary in length: one is kept if it is frequent enough and what
-follows it differs from what follows its own shorter ending. Counting is a
-distributed aggregate over all training texts; as every kept context covers a
-minimum share of the corpus, the tree has a fixed largest size, and each task
-scores its texts with a copy of it.
-
-Beside the tree's score each document gets that of a plain word-frequency
-model. The most frequent words are looked up in every task, all others by a
-join, so the size of the vocabulary doesn't matter.
+The tree predicts each word of a text, and the text's end, from the words before
+it. Contexts vary in length: the word before comes first, and where that word is
+common also the word before it, and so on. A context is kept if what follows it
+diverges enough from what follows its own shorter ending; its predictions are
+smoothed with those of that ending, down to plain word frequencies. What counts
+as enough are numbers of words and bits, not shares of the corpus, so a larger
+corpus teaches more contexts.
+
+The probability of a word in its longest kept context is its plain frequency
+times one factor for each context on the way. All factors stand in one table
+under the hash of their words, so scoring is a lookup and a sum. What occurs most
+is looked up in every task, all else by a join; the size of the tree doesn't matter.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotope.llm.tokens import slices, words
+from biotope.llm.tokens import mix, slices, words
 from biotope.session import stored
 
-#: Longest context in bytes; with the next byte it has to fit into 64 bits.
-DEPTH = 6
-#: Share of all positions that a context must precede; bounds the tree to DEPTH / MIN_SHARE contexts.
-MIN_SHARE = 2e-5
-#: Divergence, in bits over all its occurrences per million positions, from which a context is kept.
-MIN_GAIN = 3.0
-#: Bits that a context has to gain in any case, about what it takes to describe it.
+#: Longest context in words.
+DEPTH = 3
+#: Share of all words from which a word is common, so that contexts grow beyond it.
+COMMON = 1e-3
+#: Times that a word has to follow a context to be predicted by it.
+LEAST_TIMES = 3
+#: Occurrences taken from each prediction and given to the shorter context's.
+DISCOUNT = 0.75
+#: Bits by which a context has to shorten the training texts, about what it takes to describe it.
 LEAST_GAIN = 50.0
-#: Occurrences that the shorter context's prediction counts for in the smoothing.
-SMOOTHING = 3.0
-#: Stands before and after each text; no UTF-8 text holds this byte.
-EDGE = 0xFF
-#: Words that every task can look up by itself.
-FREQUENT_WORDS = 400_000
-
-_BYTES = np.arange(256, dtype=np.uint8)
-_BYTES[65:91] = _BYTES[97:123]
-_BYTES[0x09:0x0E] = 0x20
-
-
-def _edged(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts of a slice in one array, each after ``DEPTH`` edges and before
-    one, and the positions to predict: the texts' bytes and their ends."""
-    rows = len(offsets) - 1
-    gap = DEPTH + 1
-    out = np.full(len(data) + rows * gap, EDGE, np.uint8)
-    row = np.repeat(np.arange(rows), np.diff(offsets))
-    out[np.arange(len(data)) + row * gap + DEPTH] = _BYTES[data]
-    predicted = np.ones(len(out), bool)
-    starts = offsets[:-1] + np.arange(rows) * gap
-    for i in range(DEPTH):
-        predicted[starts + i] = False
-    return out, np.flatnonzero(predicted)
-
-
-class _Counter:
-    """Occurrences of 64-bit keys, summed up in bounded memory."""
-
-    LARGEST = 2_000_000
-
-    def __init__(self, is_word: bool):
-        self.is_word = is_word
-        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        self.parts.append(np.unique(keys, return_counts=True))
-        if sum(len(k) for k, _ in self.parts) > self.LARGEST:
-            keys, times = self.merged()
-            self.parts = [(keys, times)]
-            if len(keys) > self.LARGEST // 2:
-                yield from self.rows()
-
-    def merged(self) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate([k for k, _ in self.parts])
-        order = np.argsort(keys, kind="stable")
-        keys, times = keys[order], np.concatenate([n for _, n in self.parts])[order]
-        heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        return keys[heads], np.add.reduceat(times, heads)
-
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        if self.parts and sum(len(k) for k, _ in self.parts):
-            keys, times = self.merged()
-            flags = pa.array(np.full(len(keys), self.is_word))
-            yield pa.RecordBatch.from_arrays([flags, pa.array(keys), pa.array(times.astype(np.int64))], names=["word", "key", "n"])
-        self.parts = []
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of contexts with their next byte, and of words."""
-    contexts, vocabulary = _Counter(False), _Counter(True)
+#: Share of all words from which every task looks an entry up by itself; at most 1 / FREQUENT for each length.
+FREQUENT = 2e-6
+#: Bits of the filter that tells which hashes can't be in the table. A fuller filter only costs needless lookups.
+FILTER_BITS = 1 << 27
+#: Distinct contexts that a task counts before it passes them on.
+LARGEST = 1_000_000
+
+#: Stands for the end of a text.
+END = mix(np.array([0xE2D], np.uint64))[0]
+_PLACE = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and the end of each text of a slice, and where each text begins."""
+    hashes, bounds = words(data, offsets)
+    return np.insert(hashes, bounds[1:], END), bounds + np.arange(len(bounds))
+
+
+def _joined(context: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """Hash of a run of words from those of the run without its last and without its first word."""
+    return mix(context * _PLACE + ending)
+
+
+def _runs(tokens: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length of context: the places of the words that have one, and the
+    hashes of the context and of the run that ends there without its first word."""
+    inner = np.ones(len(tokens), bool)
+    inner[bounds[:-1]] = False
+    is_common = np.isin(tokens, common)
+    run, at = tokens, np.flatnonzero(inner)
+    for _ in range(DEPTH):
+        context, ending = run[at - 1], run[at]
+        yield at, context, ending
+        run = np.zeros(len(tokens), np.uint64)
+        run[at] = _joined(context, ending)
+        has_run = np.zeros(len(tokens), bool)
+        has_run[at] = True
+        at = at[has_run[at - 1] & is_common[at - 1]]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, offsets in slices(batch.column(0)):
-            text, at = _edged(data, offsets)
-            grams = np.zeros(len(at), np.int64)
-            for i in range(DEPTH, -1, -1):
-                grams = (grams << 8) | text[at - i]
-            yield from contexts.add(grams)
-            yield from vocabulary.add(words(data, offsets)[0].view(np.int64))
-    yield from contexts.rows()
-    yield from vocabulary.rows()
+            keys, times = np.unique(_tokens(data, offsets)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], names=["key", "n"])
 
 
-class Tree(NamedTuple):
-    """The suffix tree as an automaton.
+def _context_counter(common: np.ndarray):
+    """Count what follows each context, summed up within a task in bounded memory."""
 
-    ``step`` gives the state after a state and a byte, ``score`` the log10
-    probability of that byte.
-    """
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        rows = np.concatenate(parts, axis=1)
+        rows = rows[:, np.lexsort((rows[2], rows[1]))]
+        heads = np.flatnonzero(np.concatenate(([True], (rows[1:3, 1:] != rows[1:3, :-1]).any(axis=0))))
+        return np.vstack([rows[:3, heads], np.add.reduceat(rows[3], heads)])
+
+    def batch_of(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(r.view(np.int64)) for r in rows], names=["length", "context", "ending", "n"])
 
-    step: np.ndarray
-    score: np.ndarray
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[np.ndarray] = []
+        size = 0
+        for batch in batches:
+            for _, data, offsets in slices(batch.column(0)):
+                for i, (at, context, ending) in enumerate(_runs(*_tokens(data, offsets), common)):
+                    if len(at):
+                        one = np.ones(len(at), np.uint64)
+                        parts.append(np.vstack([one * np.uint64(i + 1), context, ending, one]))
+                        size += len(at)
+                if size > 2 * LARGEST:
+                    parts = [merged(parts)]
+                    size = parts[0].shape[1]
+                    if size > LARGEST:
+                        yield batch_of(parts[0])
+                        parts, size = [], 0
+        if parts:
+            yield batch_of(merged(parts))
+
+    return count
+
+
+def _with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        context, ending = (batch.column(i).to_numpy().view(np.uint64) for i in (1, 2))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_joined(context, ending).view(np.int64))], names=[*batch.schema.names, "key"])
 
 
-def build_tree(contexts: dict[tuple[int, int], np.ndarray]) -> Tree:
-    """Build the tree from the number of times that each byte follows a context.
+def learn_contexts(training: DataFrame, vocabulary: DataFrame, tokens: int, types: int) -> DataFrame:
+    """Factors of all kept contexts: ``key``, ``n`` (occurrences) and ``factor`` (log10).
 
-    ``contexts`` has them by length and packed bytes, the empty context
-    included, and with each context all its endings.
+    ``training`` has the column ``text``; ``vocabulary`` the number ``n`` of
+    each word ``key`` in it, ``tokens`` in all and ``types`` different ones. A key
+    can have two rows: as a prediction, and as the context of the next word.
     """
-    total = max(1.0, contexts[0, 0].sum()) if (0, 0) in contexts else 1.0
-    chances = {(0, 0): (contexts.get((0, 0), np.zeros(256)) + 0.5) / (total + 128 if (0, 0) in contexts else 128)}
-    kept = {(0, 0)}
-    for length, key in sorted(contexts)[1:]:
-        counts = contexts[length, key]
-        shorter = chances[length - 1, key & ((1 << 8 * (length - 1)) - 1)]
-        n = counts.sum()
-        seen = counts > 0
-        gain = (counts[seen] * np.log2(counts[seen] / n / shorter[seen])).sum()
-        chances[length, key] = (counts + SMOOTHING * shorter) / (n + SMOOTHING)
-        if gain >= max(LEAST_GAIN, MIN_GAIN * total / 1e6):
-            kept.update((i, key & ((1 << 8 * i) - 1)) for i in range(1, length + 1))
-
-    # With all beginnings of its contexts as states, one state and the next byte determine the next state.
-    states = sorted({(length - i, key >> 8 * i) for length, key in kept for i in range(length + 1)})
-    number = {state: i for i, state in enumerate(states)}
-    step, score = np.zeros((len(states), 256), np.int32), np.zeros((len(states), 256), np.float32)
-    children: dict[int, list[tuple[int, int]]] = {}
-    for (length, key), i in number.items():
-        if length:
-            children.setdefault(number[length - 1, key >> 8], []).append((key & 255, i))
-    for (length, key), i in number.items():
-        endings = [(n, key & ((1 << 8 * n) - 1)) for n in range(length, -1, -1)]
-        score[i] = np.log10(chances[next(e for e in endings if e in kept)])
-        if length:
-            step[i] = step[next(number[e] for e in endings[1:] if e in number)]
-        for byte, child in children.get(i, ()):
-            step[i, byte] = child
-    return Tree(step, score)
-
-
-def learn_tree(grams: DataFrame) -> Tree:
-    """Build the tree from the counts ``key`` (context and next byte) and ``n``."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    length = F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))
-    masks = F.array(*(F.lit((1 << 8 * (i + 1)) - 1) for i in range(DEPTH + 1)))
-    parts = grams.select("n", "key", length.alias("length"))
-    parts = parts.groupBy("length", F.col("key").bitwiseAND(F.element_at(masks, F.col("length") + 1)).alias("part")).agg(F.sum("n").alias("n"))
-    followers = F.collect_list(F.struct(F.col("part").bitwiseAND(F.lit(255)).alias("byte"), "n"))
-    known = parts.groupBy("length", F.shiftright("part", 8).alias("context")).agg(F.sum("n").alias("all"), followers.alias("next"))
-    contexts = {}
-    # At most DEPTH / MIN_SHARE contexts pass, whatever the size of the corpus.
-    for row in known.where(F.col("all") >= MIN_SHARE * total).toLocalIterator():
-        counts = np.zeros(256)
-        counts[[x.byte for x in row.next]] = [x.n for x in row.next]
-        contexts[row.length, row.context] = counts
-    return build_tree(contexts)
-
-
-def text_scores(tree: Tree, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Log10 probability of each text of a slice."""
-    text, at = _edged(data, offsets)
-    step, score = tree.step.ravel(), tree.score.ravel()
-    # No context is longer than DEPTH, so the state before a byte follows from that many bytes.
-    state = np.zeros(len(at), np.int32)
-    for i in range(DEPTH, 0, -1):
-        state = step[(state << 8) | text[at - i]]
-    sums = np.concatenate(([0.0], np.cumsum(score[(state << 8) | text[at]], dtype=np.float64)))
-    return np.diff(sums[offsets + np.arange(len(offsets))])
+    # At most 1 / COMMON words.
+    common = vocabulary.where(F.col("n") >= COMMON * tokens).select("key").toArrow()["key"].to_numpy().view(np.uint64)
+    schema = "length long, context long, ending long, n long"
+    runs = training.mapInArrow(_context_counter(common), schema).groupBy("length", "context", "ending").agg(F.sum("n").alias("n"))
+    runs = stored(runs.where(F.col("n") >= LEAST_TIMES).mapInArrow(_with_key, f"{schema}, key long"), "context_counts")
+
+    shorter = vocabulary.select("key", "n", ((F.col("n") + 1) / (tokens + types + 1)).alias("chance"))
+    factors = []
+    for length in range(1, DEPTH + 1):
+        # Whatever follows a context often enough also follows its ending as often, so both joins find every row.
+        known = runs.where(F.col("length") == length).drop("length")
+        known = known.join(shorter.select(F.col("key").alias("ending"), F.col("chance").alias("before")), "ending")
+        known = known.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("times")), "context")
+        known = stored(known.withColumn("own", (F.col("n") - DISCOUNT) / F.col("times")), "predictions")
+        contexts = known.groupBy("context").agg(
+            F.first("times").alias("all"),
+            (1 - F.sum("own")).alias("rest"),
+            F.sum(F.col("n") * F.log2(F.col("own") / F.col("before"))).alias("gain"),
+            F.sum("n").alias("predicted"),
+        )
+        contexts = contexts.where(F.col("gain") + (F.col("all") - F.col("predicted")) * F.log2("rest") >= LEAST_GAIN)
+        contexts = stored(contexts.select("context", "all", "rest"), "kept_contexts")
+        known = known.join(contexts.select("context", "rest"), "context", "left")
+        chance = F.coalesce(F.col("own") + F.col("rest") * F.col("before"), F.col("before"))
+        shorter = stored(known.select("key", "n", "before", "rest", chance.alias("chance")), "context_chances")
+        factors.append(contexts.select(F.col("context").alias("key"), F.col("all").alias("n"), F.log10("rest").alias("factor")))
+        kept = shorter.where("rest is not null")
+        factors.append(kept.select("key", "n", F.log10(F.col("chance") / (F.col("rest") * F.col("before"))).alias("factor")))
+    out = factors[0]
+    for more in factors[1:]:
+        out = out.union(more)
+    return out
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each remainder of ``key`` that occurs."""
+    bit = F.pmod("key", F.lit(FILTER_BITS))
+    # The first bit of these functions' buckets has the number 1.
+    bits = keys.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toLocalIterator():
+        start = (row.bucket - 1) * len(row.bits)
+        out[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)[: len(out) - start]
+    return out
 
 
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -195,51 +185,62 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that the training
     texts have), ``train_tokens``, ``base_score`` (log10 probability under
     add-one smoothed token frequencies) and ``score`` (under the suffix tree).
+    Without training texts both scores are 0.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where(~F.col("held_out")).select("text")
-    counts = training.mapInArrow(_count, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "corpus_counts")
-    tree = learn_tree(counts.where("not word"))
-
-    vocabulary = counts.where("word").select("key", "n")
-    texts = training.count()
+    vocabulary = stored(training.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
     size = vocabulary.agg(F.count("n").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    tokens, types = size.tokens + texts, size.types + (texts > 0)
-    unit = math.log10(tokens + types + 1)
-    top = vocabulary.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
-    keys, times = top["key"].to_numpy(), np.log10(top["n"].to_numpy() + 1.0)
-    order = np.argsort(keys)
-    keys, times = np.append(keys[order], np.iinfo(np.int64).max), np.append(times[order], 0.0)
-    end = math.log10(texts + 1)
+    unit = math.log10(size.tokens + size.types + 1)
+
+    factors = learn_contexts(training, vocabulary, size.tokens, size.types)
+    plain = vocabulary.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("plain"), F.lit(0.0).alias("factor"))
+    table = plain.union(factors.select("key", "n", F.lit(0), F.lit(0.0), "factor")).groupBy("key")
+    table = table.agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("plain").alias("plain"), F.sum("factor").alias("factor"))
+    table = stored(table, "suffix_tree")
+
+    is_frequent = F.col("n") >= FREQUENT * size.tokens
+    top = table.where(is_frequent).select("key", "known", "plain", "factor").orderBy("key").toArrow()
+    keys = np.append(top["key"].to_numpy(), np.iinfo(np.int64).max)
+    values = np.vstack([np.append(top[name].to_numpy().astype(np.float32), 0) for name in ("known", "plain", "factor")])
+    others = table.where(~is_frequent)
+    possible = _filter(others)
+    common = vocabulary.where(F.col("n") >= COMMON * size.tokens).select("key").toArrow()["key"].to_numpy().view(np.uint64)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for _, data, offsets in slices(batch.column(1)):
-                hashes, bounds = words(data, offsets)
+                tokens, bounds = _tokens(data, offsets)
+                n = len(offsets) - 1
+                row = np.repeat(np.arange(n), np.diff(bounds))
+                runs = [(row, tokens)] + [(row[at], _joined(context, ending)) for at, context, ending in _runs(tokens, bounds, common)]
+                rows, hashes = (np.concatenate(x) for x in zip(*runs))
                 hashes = hashes.view(np.int64)
                 place = np.searchsorted(keys[:-1], hashes)
-                frequent = keys[place] == hashes
-                known = np.concatenate(([0], np.cumsum(frequent)))[bounds]
-                sums = np.concatenate(([0.0], np.cumsum(np.where(frequent, times[place], 0.0))))[bounds]
-                rare = pa.ListArray.from_arrays(pa.array((bounds - known).astype(np.int32)), pa.array(hashes[~frequent]))
-                n = len(offsets) - 1
-                n_tokens = np.diff(bounds) + 1
-                columns = [n_tokens, np.diff(known) + (texts > 0), np.diff(sums) + end - unit * n_tokens, text_scores(tree, data, offsets)]
+                found = keys[place] == hashes
+                known, base, factor = (np.bincount(rows[found], v[place[found]], n) for v in values)
+                bit = hashes & (FILTER_BITS - 1)
+                open_ = ~found & ((possible[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) == 1)
+                order = np.argsort(rows[open_], kind="stable")
+                ends = np.concatenate(([0], np.cumsum(np.bincount(rows[open_], minlength=n)))).astype(np.int32)
+                rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[open_][order]))
+                n_tokens = np.diff(bounds)
+                columns = [n_tokens, known.astype(np.int64), base - unit * n_tokens, factor]
                 own = [batch.column(0).slice(first, n), batch.column(2).slice(first, n)]
-                names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"]
+                names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "factor", "rare"]
                 yield pa.RecordBatch.from_arrays([*own, *map(pa.array, columns), rare], names=names)
                 first += n
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, factor double, rare array<long>"
     scored = stored(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored_documents")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(vocabulary, "key")
-    rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
+    rare = scored.select("row", F.explode("rare").alias("key")).join(others, "key").groupBy("row")
+    rare = rare.agg(F.sum("known").alias("more"), F.sum("plain").alias("gain"), F.sum("factor").alias("factors"))
+    base = F.col("base_score") + F.coalesce("gain", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         *("doc_id", "held_out", "n_tokens"),
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
-        "score",
+        F.lit(size.tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"),
+        (base + F.col("factor") + F.coalesce("factors", F.lit(0.0))).alias("score"),
     )

@@ -248,7 +248,7 @@ def test_languages_are_told_apart(spark):
 
 
 def test_word_scores_equal_their_definition(spark, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "FREQUENT_WORDS", 20)
+    monkeypatch.setattr(suffix_tree, "FREQUENT", 2e-3)
     texts = [prose(i, 30, 90).upper() for i in range(40)]
     rows = suffix_tree.score_documents(table(spark, texts), F.col("doc_id") % 4 == 1).collect()
     tokens = {i: [*re.findall(WORD, t.lower()), None] for i, t in enumerate(texts)}
@@ -260,15 +260,48 @@ def test_word_scores_equal_their_definition(spark, monkeypatch):
         assert r.n_known == sum(counts[w] > 0 for w in tokens[r.doc_id]) and r.score < 0
 
 
-def test_suffix_tree_predictions_sum_to_one():
-    counts = np.zeros(256)
-    counts[[97, 98]] = 500, 300
-    after_a = np.zeros(256)
-    after_a[98] = 300
-    tree = suffix_tree.build_tree({(0, 0): counts, (1, 97): after_a})
-    assert len(tree.step) == 2
-    assert np.allclose((10.0 ** tree.score.astype(float)).sum(1), 1)
-    assert tree.score[tree.step[0, 97], 98] > tree.score[0, 98]
+def tree_chance(counts, common, word, before):
+    """Probability of a word after others, by the definition of the suffix tree."""
+    single = {run: n for run, n in counts.items() if len(run) == 1}
+    chance = (single.get((word,), 0) + 1) / (sum(single.values()) + len(single) + 1)
+    for length in range(1, suffix_tree.DEPTH + 1):
+        context = tuple(before[-length:])
+        if len(context) < length or not all(w in common for w in context[1:]):
+            break
+        follow = {run[-1]: n for run, n in counts.items() if run[:-1] == context and n >= suffix_tree.LEAST_TIMES}
+        own = {w: (n - suffix_tree.DISCOUNT) / counts[context] for w, n in follow.items()}
+        rest = 1 - sum(own.values())
+        gain = sum(n * np.log2(own[w] / tree_chance(counts, common, w, context[1:])) for w, n in follow.items())
+        if own and gain + (counts[context] - sum(follow.values())) * np.log2(rest) >= suffix_tree.LEAST_GAIN:
+            chance = own.get(word, 0) + rest * chance
+    return chance
+
+
+def test_tree_scores_equal_their_definition(spark, monkeypatch):
+    for name, value in {"COMMON": 0.04, "FREQUENT": 0.02, "LEAST_GAIN": 8.0}.items():
+        monkeypatch.setattr(suffix_tree, name, value)
+    draw = random.Random(4)
+    phrases = ["of the red house", "of the old river", "in the old mill", "and of the sea", "by"]
+    texts = [" ".join(draw.choice(phrases) for _ in range(12)) for _ in range(30)] + ["of the new", "", "the"]
+    tokens = {i: [*t.split(), None] for i, t in enumerate(texts)}
+    counts = Counter(tuple(own[i : i + n]) for d, own in tokens.items() if d % 4 != 1 for n in range(1, 5) for i in range(len(own) - n + 1))
+    known = [run[0] for run in counts if len(run) == 1]
+    total = sum(n for run, n in counts.items() if len(run) == 1)
+    common = {w for w in known if counts[w,] >= 0.04 * total}
+    assert sum(tree_chance(counts, common, w, ["of", "the"]) for w in [*known, "unseen"]) == pytest.approx(1)
+    for r in suffix_tree.score_documents(table(spark, texts), F.col("doc_id") % 4 == 1).collect():
+        own = tokens[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(tree_chance(counts, common, w, own[:i])) for i, w in enumerate(own)), rel=1e-5)
+
+
+def test_more_text_teaches_more_contexts(spark):
+    def contexts(n):
+        texts = spark.createDataFrame([(" ".join([prose(i, 12, 10**6)] * 12),) for i in range(n)], "text string")
+        words = texts.select(F.explode(F.split("text", " ")).alias("w"))
+        vocabulary = texts.mapInArrow(suffix_tree._count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        return suffix_tree.learn_contexts(texts, vocabulary, words.count() + n, words.distinct().count() + 1).count()
+
+    assert contexts(200) > 8 * contexts(20) > 0
 
 
 def test_fingerprints_follow_edits():
