@@ -2,10 +2,12 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. These
 finds then serve as seeds: the words beside them are lexical patterns, and other
-number-like tokens beside the same words may be identifiers too. Patterns and
-tokens form a graph in which trust spreads step by step: a word is trusted if
-most tokens beside it are, and a token if the words beside it are. What is
-trusted enough in the end counts as found. Only DataFrame functions are used.
+number-like tokens beside the same words may be identifiers too. A word that
+mostly stands beside plain text, such as "of", tells nothing and is no pattern.
+Patterns and tokens form a graph in which trust spreads step by step: a word is
+trusted if most tokens beside it are, and a token as much as the better of the
+words before and after it. What is trusted enough in the end counts as found.
+Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -22,8 +24,12 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: Tokens that may be identifiers: six characters or more with a digit.
-TOKEN = r"(?<![A-Za-z0-9._%+@/-])(?=[A-Za-z._%+@/-]*+[0-9])[A-Za-z0-9._%+@/-]{6,}+"
+#: Tokens that may be identifiers: groups of digits with single separators, or a word with a digit.
+TOKEN = (
+    r"(?<![A-Za-z0-9._%+@/-])(?=[A-Za-z._%+@/-]*+[0-9])"
+    r"(?:\+?[0-9]++(?:[ ./-][0-9]++(?![A-Za-z_%+@]))++|\+?[A-Za-z0-9]++(?:[._%+@/-]++[A-Za-z0-9]++)*+)"
+)
+SHORTEST_TOKEN = 6
 
 PIECE = "struct<kind:int,value:string,gap:int,left:string,right:string>"
 #: Characters beside a token that are searched for its neighbours.
@@ -32,6 +38,8 @@ STEPS = 3
 #: Tokens without any trust that each pattern is assumed to have seen besides its own.
 DOUBT = 2.0
 TRUSTED = 0.7
+#: Share of a word's occurrences that have to stand beside a token for the word to be a pattern.
+SPECIFIC = 0.1
 
 
 def _pieces(text: Column, number: int, pattern: str) -> Column:
@@ -60,12 +68,12 @@ def _digits(value: Column) -> Column:
 
 
 def _valid() -> Column:
-    """Whether a find of a fixed pattern keeps its kind's rules; tokens have none."""
+    """Whether a find keeps its kind's rules."""
     value, kind = F.col("value"), F.col("kind")
     digits = F.length(_digits(value))
     low = F.forall(F.split(value, r"\."), lambda part: F.regexp_replace(part, "^0+", "").rlike(r"^(?:|[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
     card = digits.between(12, 19) & F.call_function("luhn_check", _digits(value))
-    return F.when(kind == 1, low).when(kind == 2, card).when(kind == 3, digits.between(9, 15)).otherwise(True)
+    return F.when(kind == 1, low).when(kind == 2, card).when(kind == 3, digits.between(9, 15)).when(kind == 4, F.length(value) >= SHORTEST_TOKEN).otherwise(True)
 
 
 def _spans(finds: DataFrame) -> DataFrame:
@@ -83,23 +91,28 @@ def _spans(finds: DataFrame) -> DataFrame:
     return each.select("row", "kind", "start", "end", F.lower("value").alias("value"), "left", "right", seed.alias("seed"))
 
 
-def trusted_tokens(tokens: DataFrame, steps: int = STEPS) -> DataFrame:
+def trusted_tokens(tokens: DataFrame, word_counts: DataFrame, steps: int = STEPS) -> DataFrame:
     """Tokens that become trusted by their contexts, as the column ``value``.
 
     Takes ``value``, ``left``, ``right`` and ``seed`` (whether a pattern found
-    it). Repeated rows count once, so copies of a document add no trust.
+    it), and how often (``times``) each ``word`` occurs anywhere. Repeated rows
+    count once for trust, so copies of a document add none.
     """
-    sides = F.explode(F.array(F.struct(F.lit("left").alias("side"), F.col("left").alias("word")), F.struct(F.lit("right").alias("side"), F.col("right").alias("word"))))
-    edges = tokens.select("value", "seed", sides.alias("p")).where("p.word <> ''")
-    edges = stored(edges.groupBy("value", "p.side", "p.word").agg(F.max("seed").alias("seed")), "context_edges")
-    seeds = edges.groupBy("value").agg(F.max("seed").alias("seed"))
-    trust = seeds.select("value", "seed", F.col("seed").cast("double").alias("trust"))
+    sides = F.explode(F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("word")) for side in ("left", "right"))))
+    edges = tokens.select("value", "seed", sides.alias("p")).where("p.word <> ''").groupBy("value", "p.side", "p.word")
+    edges = stored(edges.agg(F.max("seed").alias("seed"), F.count("*").alias("n")), "context_edges")
+    # A word beside fewer tokens can't be trusted enough, whatever they are.
+    patterns = edges.groupBy("side", "word").agg(F.sum("n").alias("beside"), F.count("*").alias("tokens"))
+    patterns = patterns.where(F.col("tokens") >= TRUSTED * (F.col("tokens") + DOUBT)).join(word_counts, "word")
+    patterns = stored(patterns.where(F.col("beside") >= SPECIFIC * F.col("times")).select("side", "word"), "patterns")
+    edges = stored(edges.join(patterns, ["side", "word"]).select("value", "side", "word", "seed"), "pattern_edges")
+
+    trust = edges.groupBy("value").agg(F.max("seed").alias("seed")).withColumn("trust", F.col("seed").cast("double"))
     for _ in range(steps):
-        words = edges.select("value", "side", "word").join(trust, "value").groupBy("side", "word")
-        words = words.agg((F.sum("trust") / (F.count("trust") + DOUBT)).alias("word_trust"))
-        reached = edges.select("value", "side", "word").join(words, ["side", "word"]).groupBy("value").agg(F.avg("word_trust").alias("reached"))
-        trust = trust.select("value", "seed").join(reached, "value")
-        trust = stored(trust.select("value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("reached")).alias("trust")), "token_trust")
+        beside = edges.select("value", "side", "word").join(trust, "value").groupBy("side", "word")
+        words = stored(beside.agg((F.sum("trust") / (F.count("trust") + DOUBT)).alias("word_trust")), "pattern_trust")
+        reached = edges.join(words, ["side", "word"]).groupBy("value").agg(F.max("seed").alias("seed"), F.max("word_trust").alias("reached"))
+        trust = stored(reached.select("value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("reached")).alias("trust")), "token_trust")
     return trust.where(~F.col("seed") & (F.col("trust") >= TRUSTED)).select("value")
 
 
@@ -124,7 +137,8 @@ def scan_personal_data(documents: DataFrame) -> DataFrame:
     spans = stored(_spans(finds), "spans")
 
     tokens = spans.where("kind = 4")
-    by_context = tokens.where("not seed").join(trusted_tokens(tokens), "value").select("row", "start", "kind", "end")
+    word_counts = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).groupBy("word").agg(F.count("*").alias("times"))
+    by_context = tokens.where("not seed").join(trusted_tokens(tokens, word_counts), "value").select("row", "start", "kind", "end")
     found = spans.where("kind < 4").select("row", "start", "kind", "end").union(by_context)
     found = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("found"))
     every = F.coalesce("found", F.expr("cast(array() as array<struct<start:bigint,kind:int,end:bigint>>)"))

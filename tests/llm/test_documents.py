@@ -237,6 +237,19 @@ def test_context_reveals_unknown_numbers(spark):
     assert got == {i: int(i == 9) for i in range(10)}
 
 
+def test_one_telling_word_is_enough_and_ordinary_words_tell_nothing(spark):
+    # All addresses and numbers in this test are made up.
+    seeds = [f"{prose(i, 9)} contact: u{i}@example.org x{i} and of v{i}@example.org y{i}" for i in range(30)]
+    hidden = ["030 1234 5678", "AB-12-99-Q7", "7086638319846192", "x9/44821"]
+    texts = seeds + [f"{prose(50 + i, 20)} contact: {h} z{i}." for i, h in enumerate(hidden)]
+    texts += [f"{'made of wood ' * 20} of {7086638319846000 + i} the" for i in range(40)]
+    got = {r.doc_id: r.spans for r in personal_data.scan_personal_data(table(spark, texts)).collect()}
+    for i, h in enumerate(hidden, 30):
+        start = texts[i].index(h)
+        assert got[i] == f"context:{start}:{start + len(h)}"
+    assert not any("context" in got[i] for i in got if not 30 <= i < 34)
+
+
 def test_languages_are_told_apart(spark):
     parts = {"en": "the of and ing th er tion", "de": "der und sch ein ung ich keit", "fr": "les que eau oux et ment la", "es": "el los cion que ar ado mente"}
     draw = random.Random(1)
