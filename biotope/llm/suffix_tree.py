@@ -38,11 +38,11 @@ DISCOUNT = 0.75
 #: Bits by which a context has to shorten the training texts, about what it takes to describe it.
 LEAST_GAIN = 50.0
 #: Share of all words from which every task looks an entry up by itself; at most 1 / FREQUENT for each length.
-FREQUENT = 2e-6
+FREQUENT = 2e-7
 #: Bits of the filter that tells which hashes can't be in the table. A fuller filter only costs needless lookups.
 FILTER_BITS = 1 << 27
 #: Distinct contexts that a task counts before it passes them on.
-LARGEST = 1_000_000
+LARGEST = 400_000
 
 #: Stands for the end of a text.
 END = mix(np.array([0xE2D], np.uint64))[0]
@@ -84,8 +84,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], names=["key", "n"])
 
 
-def _context_counter(common: np.ndarray):
-    """Count what follows each context, summed up within a task in bounded memory."""
+def _run_counter(common: np.ndarray):
+    """Count runs of words by the upper 40 bits of their hashes, which takes far less room than the runs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[np.ndarray] = []
+        for batch in batches:
+            for _, data, offsets in slices(batch.column(0)):
+                parts += [_joined(context, ending) >> np.uint64(24) for _, context, ending in _runs(*_tokens(data, offsets), common)]
+                if sum(map(len, parts)) > 8 * LARGEST:
+                    yield rows_of(parts)
+                    parts = []
+        if parts:
+            yield rows_of(parts)
+
+    def rows_of(parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys, times = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], names=["key", "n"])
+
+    return count
+
+
+def _context_counter(common: np.ndarray, repeated: np.ndarray):
+    """Count what follows each context, summed up within a task in bounded memory.
+
+    Runs that the filter ``repeated`` rules out are too rare to matter.
+    """
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
         rows = np.concatenate(parts, axis=1)
@@ -102,6 +126,8 @@ def _context_counter(common: np.ndarray):
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
                 for i, (at, context, ending) in enumerate(_runs(*_tokens(data, offsets), common)):
+                    kept = _may_hold(repeated, (_joined(context, ending) >> np.uint64(24)).view(np.int64))
+                    at, context, ending = at[kept], context[kept], ending[kept]
                     if len(at):
                         one = np.ones(len(at), np.uint64)
                         parts.append(np.vstack([one * np.uint64(i + 1), context, ending, one]))
@@ -133,8 +159,10 @@ def learn_contexts(training: DataFrame, vocabulary: DataFrame, tokens: int, type
     """
     # At most 1 / COMMON words.
     common = vocabulary.where(F.col("n") >= COMMON * tokens).select("key").toArrow()["key"].to_numpy().view(np.uint64)
+    repeated = training.mapInArrow(_run_counter(common), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    repeated = _filter(repeated.where(F.col("n") >= LEAST_TIMES))
     schema = "length long, context long, ending long, n long"
-    runs = training.mapInArrow(_context_counter(common), schema).groupBy("length", "context", "ending").agg(F.sum("n").alias("n"))
+    runs = training.mapInArrow(_context_counter(common, repeated), schema).groupBy("length", "context", "ending").agg(F.sum("n").alias("n"))
     runs = stored(runs.where(F.col("n") >= LEAST_TIMES).mapInArrow(_with_key, f"{schema}, key long"), "context_counts")
 
     shorter = vocabulary.select("key", "n", ((F.col("n") + 1) / (tokens + types + 1)).alias("chance"))
@@ -177,6 +205,12 @@ def _filter(keys: DataFrame) -> np.ndarray:
     return out
 
 
+def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys the filter doesn't rule out."""
+    bit = keys & (FILTER_BITS - 1)
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) == 1
+
+
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """Score all documents with models learned from those not ``held_out``.
 
@@ -220,8 +254,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 place = np.searchsorted(keys[:-1], hashes)
                 found = keys[place] == hashes
                 known, base, factor = (np.bincount(rows[found], v[place[found]], n) for v in values)
-                bit = hashes & (FILTER_BITS - 1)
-                open_ = ~found & ((possible[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) == 1)
+                open_ = ~found & _may_hold(possible, hashes)
                 order = np.argsort(rows[open_], kind="stable")
                 ends = np.concatenate(([0], np.cumsum(np.bincount(rows[open_], minlength=n)))).astype(np.int32)
                 rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[open_][order]))
