@@ -6,6 +6,8 @@ the warehouse folder for each input. A repeated call reads only new files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from biotope.plans.inputs import Inputs
@@ -20,7 +22,7 @@ def record_stream_ingest(spark: SparkSession, base_dir: str, state: str | None =
     """Stream specimen_records into a first-arrival record table and return
     the table once the available input is consumed."""
     state = state or stream_state(spark, "records", base_dir)
-    stream = RecordStream(record_source(spark, base_dir, FILES), state)
+    stream = RecordStream(record_source(spark, os.path.join(base_dir, FILES)), state)
     stream.run().awaitTermination()
     return stream.records().select("record_id", "batch_no", "loaded_at", "updated_on", "species")
 
@@ -28,6 +30,6 @@ def record_stream_ingest(spark: SparkSession, base_dir: str, state: str | None =
 def stream_presence_cells(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """Stream specimen_records into species-by-cell presence on grid 1."""
     state = state or stream_state(spark, "presence", base_dir)
-    stream = RecordStream(record_source(spark, base_dir, FILES), state, Inputs(spark, base_dir).specs(GRID))
+    stream = RecordStream(record_source(spark, os.path.join(base_dir, FILES)), state, Inputs(spark, base_dir).specs(GRID))
     stream.run().awaitTermination()
     return stream.presence()

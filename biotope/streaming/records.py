@@ -65,17 +65,17 @@ class PartedTable:
         merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/epoch={epoch}")
 
 
-def record_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """A streaming read of the Parquet files named by ``file_glob`` in
-    ``folder`` (new files are picked up as they land), with the schema taken
-    from the files already there."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def record_source(spark: SparkSession, files: str, bytes_per_trigger: int = 4 << 30) -> DataFrame:
+    """A streaming read of the Parquet files and folders of Parquet files whose path
+    matches ``files`` (new ones are picked up as they land), with the schema taken
+    from those already there.
+
+    A micro-batch takes files up to ``bytes_per_trigger``. Each one rewrites the
+    parts of the tables that it changes, so a delivery in many small files must
+    not become as many micro-batches.
+    """
+    schema = spark.read.parquet(files).schema
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(files)
 
 
 PRESENCE = "species string, cell long, batch_no int, n long"

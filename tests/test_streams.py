@@ -65,3 +65,21 @@ def test_late_first_arrival_moves_its_record(spark, tmp_path, incoming):
     assert_same_rows(after, presence(spark, some.unionByName(late)).toPandas())
     gone = set(zip(before.species, before.cell)) - set(zip(after.species, after.cell))
     assert gone
+
+
+@pytest.fixture
+def parted(spark, tmp_path):
+    """The record table as large ones come: a folder of part files."""
+    records = spark.read.parquet(data_dir("sf0.001") + "/specimen_records.parquet")
+    folder = tmp_path / "delivered"
+    records.repartition(5).write.parquet(str(folder / "specimen_records.parquet"))
+    shutil.copy(Path(data_dir("sf0.001")) / "grids.parquet", folder)
+    return str(folder), records
+
+
+def test_records_from_a_folder_of_files(spark, tmp_path, parted):
+    """One micro-batch takes all the small files."""
+    folder, records = parted
+    got = record_stream_ingest(spark, folder, str(tmp_path / "state"))
+    assert_same_rows(got.toPandas(), first_arrivals(records).select(*COLS).toPandas())
+    assert len(list((tmp_path / "state" / "records").glob("epoch=*"))) == 1
