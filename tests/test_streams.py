@@ -83,3 +83,9 @@ def test_records_from_a_folder_of_files(spark, tmp_path, parted):
     got = record_stream_ingest(spark, folder, str(tmp_path / "state"))
     assert_same_rows(got.toPandas(), first_arrivals(records).select(*COLS).toPandas())
     assert len(list((tmp_path / "state" / "records").glob("epoch=*"))) == 1
+
+
+def test_presence_from_a_folder_of_files(spark, tmp_path, parted):
+    folder, records = parted
+    got = stream_presence_cells(spark, folder, str(tmp_path / "state"))
+    assert_same_rows(got.toPandas(), presence(spark, records).toPandas())
