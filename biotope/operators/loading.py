@@ -8,10 +8,11 @@ task or a lost executor never leaves half a batch visible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biotope.operators.records import first_arrivals
+from biotope.session import scratch_path
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -30,20 +31,33 @@ def append_batch(batch: DataFrame, path: str, key: str = "record_id") -> None:
     append_new(first_arrivals(batch, key), path, key)
 
 
-def append_new(batch: DataFrame, path: str, key: str = "record_id") -> None:
+def append_new(batch: DataFrame, path: str, key: str = "record_id", known: DataFrame | None = None) -> None:
     """Append the rows of ``batch``, one per ``key``, whose ``key`` isn't in the table yet.
 
-    The stored ids that the batch has again are looked up first. A batch is
-    small beside the table, so Spark can take it to the stored ids instead of
-    shuffling them all.
+    ``known`` has those ids of the batch that the table holds; without it they are
+    looked up. All ids are dealt out to the tasks by hash: broadcasting them would
+    gather each delivery's ids on the driver, more of them the larger it is.
     """
     spark = batch.sparkSession
-    if table_exists(spark, path):
-        again = spark.read.parquet(path).select(key).join(batch.select(key), key, "left_semi")
-        batch = batch.join(again, key, "left_anti")
+    if known is None and table_exists(spark, path):
+        known = spark.read.parquet(path).select(key).join(batch.select(key).hint("shuffle_hash"), key, "left_semi")
+    if known is not None:
+        batch = batch.join(known.select(key).hint("shuffle_hash"), key, "left_anti")
     batch.write.mode("append").parquet(path)
 
 
+def known_by_turn(deliveries: DataFrame, path: str, batch_col: str, key: str) -> DataFrame:
+    """The ``key`` and ``batch_col`` of all ``deliveries`` whose id the table at
+    ``path`` holds once the batches before it are appended: it is there already,
+    or an earlier batch brings it."""
+    spark = deliveries.sparkSession
+    ids = deliveries.select(key, batch_col)
+    if table_exists(spark, path):
+        ids = ids.unionByName(spark.read.parquet(path).select(key, F.lit(None).cast(ids.schema[batch_col].dataType).alias(batch_col)))
+    turn = F.row_number().over(Window.partitionBy(key).orderBy(F.col(batch_col).asc_nulls_first()))
+    return ids.withColumn("_turn", turn).where((F.col("_turn") > 1) & F.col(batch_col).isNotNull()).drop("_turn")
+
+
 def append_batches(
     records: DataFrame,
     path: str,
@@ -56,15 +70,22 @@ def append_batches(
 
     The records are first laid out once in ``staging`` with one folder per
     batch and one version per id in each, so an append reads only its own
-    delivery instead of rescanning the whole input. The batch numbers are a
+    delivery instead of rescanning the whole input. Which ids the table will
+    hold by each batch's turn is also found once for all batches, so an append
+    doesn't have to read the table that has grown so far. The batch numbers are a
     short list (one value per delivery) read once.
     """
     spark = records.sparkSession
     firsts = first_arrivals(records, [key, batch_col])
     firsts.write.mode("overwrite").partitionBy(batch_col).parquet(staging)
-    batches = [r[0] for r in spark.read.parquet(staging).select(batch_col).distinct().orderBy(batch_col).collect()]
     schema = records.schema
+    deliveries = spark.read.schema(schema).parquet(staging)
+    batches = [r[0] for r in deliveries.select(batch_col).distinct().orderBy(batch_col).collect()]
+    known_path = scratch_path(spark, "known_ids")
+    known = known_by_turn(deliveries, path, batch_col, key)
+    known.write.partitionBy(batch_col).parquet(known_path)
+    known = spark.read.schema(known.schema).parquet(known_path)
     for b in batches:
         delivery = spark.read.schema(schema).option("basePath", staging).parquet(f"{staging}/{batch_col}={b}")
-        append_new(delivery.select(*records.columns), path, key)
+        append_new(delivery.select(*records.columns), path, key, known.where(F.col(batch_col) == b))
     return batches

@@ -134,3 +134,21 @@ def test_append_keeps_first_arrival_and_replay_adds_nothing(spark, tmp_path):
     assert got == [("r1", 1, "Aus"), ("r2", 1, "Bus"), ("r3", 2, "Dus")]
     append_batch(recs.where(F.col("batch_no") == 2), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_append_broadcasts_no_ids(spark, tmp_path):
+    """Deliveries of any size are appended without gathering their ids on the driver."""
+    schema = "record_id string, batch_no int, loaded_at timestamp_ntz, species string"
+    # made-up records: batch b has the ids from 50 * b on, half of them again
+    rows = [(f"r{i}", b, datetime.datetime(2024, 1, b), f"s{b}") for b in (1, 2, 3) for i in range(50 * b, 50 * b + 100)]
+    recs = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "table")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        for n in range(2):
+            append_batches(recs, path, str(tmp_path / f"staging{n}"))
+            append_batch(recs.where("batch_no = 3"), path)
+            got = sorted((int(r.record_id[1:]), r.batch_no) for r in spark.read.parquet(path).collect())
+            assert got == [(i, max(1, i // 50 - 1)) for i in range(50, 250)]
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
