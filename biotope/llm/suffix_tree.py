@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ LEAST_GAIN = 50.0
 FREQUENT = 2e-7
 #: Bits of the filter that tells which hashes can't be in the table. A fuller filter only costs needless lookups.
 FILTER_BITS = 1 << 27
+#: Ranges that the short hashes of runs are cut into.
+RANGES = 1024
 #: Distinct contexts that a task counts before it passes them on.
 LARGEST = 400_000
 
@@ -48,6 +51,9 @@ LARGEST = 400_000
 END = mix(np.array([0xE2D], np.uint64))[0]
 _PLACE = np.uint64(0xD6E8FEB86659FD93)
 
+# The steps of learning shuffle several times the corpus together, so each one's files go when it is done.
+_stored = partial(stored, free_shuffles=True)
+
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words and the end of each text of a slice, and where each text begins."""
@@ -65,7 +71,7 @@ def _runs(tokens: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> Iterato
     hashes of the context and of the run that ends there without its first word."""
     inner = np.ones(len(tokens), bool)
     inner[bounds[:-1]] = False
-    is_common = np.isin(tokens, common)
+    is_common = common[np.searchsorted(common[:-1], tokens)] == tokens if len(common) else np.zeros(len(tokens), bool)
     run, at = tokens, np.flatnonzero(inner)
     for _ in range(DEPTH):
         context, ending = run[at - 1], run[at]
@@ -84,25 +90,87 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], names=["key", "n"])
 
 
-def _run_counter(common: np.ndarray):
-    """Count runs of words by the upper 40 bits of their hashes, which takes far less room than the runs."""
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper 32 bits, which tell most hashes apart and take far less room."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _run_hashes(common: np.ndarray):
+    """Pass on the short hashes of all runs of words, for :func:`_filter`."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[np.ndarray] = []
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
-                parts += [_joined(context, ending) >> np.uint64(24) for _, context, ending in _runs(*_tokens(data, offsets), common)]
+                parts += [_short(_joined(context, ending)) for _, context, ending in _runs(*_tokens(data, offsets), common)]
                 if sum(map(len, parts)) > 8 * LARGEST:
-                    yield rows_of(parts)
+                    yield _in_ranges(parts, LEAST_TIMES)
                     parts = []
         if parts:
-            yield rows_of(parts)
+            yield _in_ranges(parts, LEAST_TIMES)
 
-    def rows_of(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, times = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], names=["key", "n"])
+    return collect
 
-    return count
+
+def _key_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the short hashes of the first column, for :func:`_filter`."""
+    parts: list[np.ndarray] = []
+    for batch in batches:
+        parts.append(_short(batch.column(0).to_numpy().view(np.uint64)))
+        if sum(map(len, parts)) > 8 * LARGEST:
+            yield _in_ranges(parts, 1)
+            parts = []
+    if parts:
+        yield _in_ranges(parts, 1)
+
+
+def _in_ranges(parts: list[np.ndarray], most: int) -> pa.RecordBatch:
+    """Short hashes, each at most ``most`` times, with one row for each range of them.
+
+    A row has the lower halves of its hashes in order, and how many of them have each
+    upper half. That takes about two bytes a hash.
+    """
+    keys = np.sort(np.concatenate(parts))
+    needed = np.ones(len(keys), bool)
+    needed[most:] = keys[most:] != keys[:-most]
+    keys = keys[needed]
+    sizes = np.bincount(keys >> 16, minlength=1 << 16).astype(np.uint32).reshape(RANGES, -1)
+    columns = [_binaries(sizes, np.full(RANGES, sizes.shape[1])), _binaries(keys.astype(np.uint16), sizes.sum(axis=1))]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES, dtype=np.int32)), *columns], names=["range", "sizes", "lower"])
+
+
+def _binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut after each of these numbers of values."""
+    ends = np.concatenate(([0], np.cumsum(lengths) * values.itemsize)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _filter(rows: DataFrame, collect, least: int) -> np.ndarray:
+    """A bit for each value of the first bits of those hashes that ``collect`` finds ``least`` times in ``rows``."""
+
+    def bits_of(rows: pa.Table) -> pa.Table:
+        parts = []
+        for sizes, lower in zip(rows["sizes"].to_pylist(), rows["lower"].to_pylist()):
+            sizes = np.frombuffer(sizes, np.uint32)
+            parts.append(np.repeat(np.arange(len(sizes), dtype=np.uint32) << np.uint32(16), sizes) | np.frombuffer(lower, np.uint16))
+        keys = np.sort(np.concatenate(parts))
+        last = keys[least - 1 :]
+        bits = np.zeros(FILTER_BITS // RANGES, bool)
+        bits[last[last == keys[: len(last)]] // np.uint32((1 << 32) // FILTER_BITS)] = True
+        return pa.table({"range": rows["range"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    ranges = rows.mapInArrow(collect, "range int, sizes binary, lower binary").groupBy("range")
+    found = _stored(ranges.applyInArrow(bits_of, "range int, bits binary"), "hash_filter").toArrow()
+    out = np.zeros((RANGES, FILTER_BITS // 8 // RANGES), np.uint8)
+    for i, bits in zip(found["range"].to_pylist(), found["bits"].to_pylist()):
+        out[i] = np.frombuffer(bits, np.uint8)
+    return out.reshape(-1)
+
+
+def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter doesn't rule out."""
+    bit = hashes // np.uint64((1 << 64) // FILTER_BITS)
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) == 1
 
 
 def _context_counter(common: np.ndarray, repeated: np.ndarray):
@@ -113,9 +181,11 @@ def _context_counter(common: np.ndarray, repeated: np.ndarray):
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
         rows = np.concatenate(parts, axis=1)
-        rows = rows[:, np.lexsort((rows[2], rows[1]))]
-        heads = np.flatnonzero(np.concatenate(([True], (rows[1:3, 1:] != rows[1:3, :-1]).any(axis=0))))
-        return np.vstack([rows[:3, heads], np.add.reduceat(rows[3], heads)])
+        keys = _joined(rows[1], rows[2])
+        order = np.argsort(keys)
+        keys = keys[order]
+        heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        return np.vstack([rows[:3, order[heads]], np.add.reduceat(rows[3][order], heads)])
 
     def batch_of(rows: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(r.view(np.int64)) for r in rows], names=["length", "context", "ending", "n"])
@@ -126,7 +196,7 @@ def _context_counter(common: np.ndarray, repeated: np.ndarray):
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
                 for i, (at, context, ending) in enumerate(_runs(*_tokens(data, offsets), common)):
-                    kept = _may_hold(repeated, (_joined(context, ending) >> np.uint64(24)).view(np.int64))
+                    kept = _may_hold(repeated, _joined(context, ending))
                     at, context, ending = at[kept], context[kept], ending[kept]
                     if len(at):
                         one = np.ones(len(at), np.uint64)
@@ -150,6 +220,11 @@ def _with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_joined(context, ending).view(np.int64))], names=[*batch.schema.names, "key"])
 
 
+def _common(vocabulary: DataFrame, tokens: int) -> np.ndarray:
+    """The common words in order."""
+    return np.sort(vocabulary.where(F.col("n") >= COMMON * tokens).select("key").toArrow()["key"].to_numpy().view(np.uint64))
+
+
 def learn_contexts(training: DataFrame, vocabulary: DataFrame, tokens: int, types: int) -> DataFrame:
     """Factors of all kept contexts: ``key``, ``n`` (occurrences) and ``factor`` (log10).
 
@@ -158,12 +233,11 @@ def learn_contexts(training: DataFrame, vocabulary: DataFrame, tokens: int, type
     can have two rows: as a prediction, and as the context of the next word.
     """
     # At most 1 / COMMON words.
-    common = vocabulary.where(F.col("n") >= COMMON * tokens).select("key").toArrow()["key"].to_numpy().view(np.uint64)
-    repeated = training.mapInArrow(_run_counter(common), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    repeated = _filter(repeated.where(F.col("n") >= LEAST_TIMES))
+    common = _common(vocabulary, tokens)
+    repeated = _filter(training, _run_hashes(common), LEAST_TIMES)
     schema = "length long, context long, ending long, n long"
     runs = training.mapInArrow(_context_counter(common, repeated), schema).groupBy("length", "context", "ending").agg(F.sum("n").alias("n"))
-    runs = stored(runs.where(F.col("n") >= LEAST_TIMES).mapInArrow(_with_key, f"{schema}, key long"), "context_counts")
+    runs = _stored(runs.where(F.col("n") >= LEAST_TIMES).mapInArrow(_with_key, f"{schema}, key long"), "context_counts")
 
     shorter = vocabulary.select("key", "n", ((F.col("n") + 1) / (tokens + types + 1)).alias("chance"))
     factors = []
@@ -172,7 +246,7 @@ def learn_contexts(training: DataFrame, vocabulary: DataFrame, tokens: int, type
         known = runs.where(F.col("length") == length).drop("length")
         known = known.join(shorter.select(F.col("key").alias("ending"), F.col("chance").alias("before")), "ending")
         known = known.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("times")), "context")
-        known = stored(known.withColumn("own", (F.col("n") - DISCOUNT) / F.col("times")), "predictions")
+        known = _stored(known.withColumn("own", (F.col("n") - DISCOUNT) / F.col("times")), "predictions")
         contexts = known.groupBy("context").agg(
             F.first("times").alias("all"),
             (1 - F.sum("own")).alias("rest"),
@@ -180,10 +254,10 @@ def learn_contexts(training: DataFrame, vocabulary: DataFrame, tokens: int, type
             F.sum("n").alias("predicted"),
         )
         contexts = contexts.where(F.col("gain") + (F.col("all") - F.col("predicted")) * F.log2("rest") >= LEAST_GAIN)
-        contexts = stored(contexts.select("context", "all", "rest"), "kept_contexts")
+        contexts = _stored(contexts.select("context", "all", "rest"), "kept_contexts")
         known = known.join(contexts.select("context", "rest"), "context", "left")
         chance = F.coalesce(F.col("own") + F.col("rest") * F.col("before"), F.col("before"))
-        shorter = stored(known.select("key", "n", "before", "rest", chance.alias("chance")), "context_chances")
+        shorter = _stored(known.select("key", "n", "before", "rest", chance.alias("chance")), "context_chances")
         factors.append(contexts.select(F.col("context").alias("key"), F.col("all").alias("n"), F.log10("rest").alias("factor")))
         kept = shorter.where("rest is not null")
         factors.append(kept.select("key", "n", F.log10(F.col("chance") / (F.col("rest") * F.col("before"))).alias("factor")))
@@ -193,24 +267,6 @@ def learn_contexts(training: DataFrame, vocabulary: DataFrame, tokens: int, type
     return out
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
-    """A bit for each remainder of ``key`` that occurs."""
-    bit = F.pmod("key", F.lit(FILTER_BITS))
-    # The first bit of these functions' buckets has the number 1.
-    bits = keys.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toLocalIterator():
-        start = (row.bucket - 1) * len(row.bits)
-        out[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)[: len(out) - start]
-    return out
-
-
-def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which keys the filter doesn't rule out."""
-    bit = keys & (FILTER_BITS - 1)
-    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) == 1
-
-
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """Score all documents with models learned from those not ``held_out``.
 
@@ -223,7 +279,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where(~F.col("held_out")).select("text")
-    vocabulary = stored(training.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
+    vocabulary = _stored(training.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
     size = vocabulary.agg(F.count("n").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     unit = math.log10(size.tokens + size.types + 1)
 
@@ -231,15 +287,15 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     plain = vocabulary.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("plain"), F.lit(0.0).alias("factor"))
     table = plain.union(factors.select("key", "n", F.lit(0), F.lit(0.0), "factor")).groupBy("key")
     table = table.agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("plain").alias("plain"), F.sum("factor").alias("factor"))
-    table = stored(table, "suffix_tree")
+    table = _stored(table, "suffix_tree")
 
     is_frequent = F.col("n") >= FREQUENT * size.tokens
-    top = table.where(is_frequent).select("key", "known", "plain", "factor").orderBy("key").toArrow()
+    top = table.where(is_frequent).select("key", "known", "plain", "factor").toArrow().sort_by("key")
     keys = np.append(top["key"].to_numpy(), np.iinfo(np.int64).max)
     values = np.vstack([np.append(top[name].to_numpy().astype(np.float32), 0) for name in ("known", "plain", "factor")])
     others = table.where(~is_frequent)
-    possible = _filter(others)
-    common = vocabulary.where(F.col("n") >= COMMON * size.tokens).select("key").toArrow()["key"].to_numpy().view(np.uint64)
+    possible = _filter(others.select("key"), _key_hashes, 1)
+    common = _common(vocabulary, size.tokens)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,11 +306,15 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 row = np.repeat(np.arange(n), np.diff(bounds))
                 runs = [(row, tokens)] + [(row[at], _joined(context, ending)) for at, context, ending in _runs(tokens, bounds, common)]
                 rows, hashes = (np.concatenate(x) for x in zip(*runs))
+                may_be_rare = _may_hold(possible, hashes)
                 hashes = hashes.view(np.int64)
-                place = np.searchsorted(keys[:-1], hashes)
+                # Searching in order stays within the processor's cache.
+                order = np.argsort(hashes)
+                place = np.empty(len(hashes), np.int64)
+                place[order] = np.searchsorted(keys[:-1], hashes[order])
                 found = keys[place] == hashes
                 known, base, factor = (np.bincount(rows[found], v[place[found]], n) for v in values)
-                open_ = ~found & _may_hold(possible, hashes)
+                open_ = ~found & may_be_rare
                 order = np.argsort(rows[open_], kind="stable")
                 ends = np.concatenate(([0], np.cumsum(np.bincount(rows[open_], minlength=n)))).astype(np.int32)
                 rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[open_][order]))
@@ -266,7 +326,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 first += n
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, factor double, rare array<long>"
-    scored = stored(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored_documents")
+    scored = _stored(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored_documents")
     rare = scored.select("row", F.explode("rare").alias("key")).join(others, "key").groupBy("row")
     rare = rare.agg(F.sum("known").alias("more"), F.sum("plain").alias("gain"), F.sum("factor").alias("factors"))
     base = F.col("base_score") + F.coalesce("gain", F.lit(0.0))

@@ -5,6 +5,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 import numpy as np
@@ -307,6 +308,21 @@ def test_tree_scores_equal_their_definition(spark, monkeypatch):
         assert r.score == pytest.approx(sum(np.log10(tree_chance(counts, common, w, own[:i])) for i, w in enumerate(own)), rel=1e-5)
 
 
+def test_learning_leaves_little_on_disk(spark):
+    """Shuffled runs take two bytes each, and are deleted with the step that needed them."""
+    folders = [Path(f.getPath()) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffled():
+        return {f: f.stat().st_size for folder in folders for f in folder.glob("*/shuffle_*.data")}
+
+    before = shuffled()
+    texts = [prose(i, 2000, 10**6) for i in range(60)]
+    suffix_tree.score_documents(table(spark, texts), F.col("doc_id") % 4 == 1)
+    assert sum(size for f, size in shuffled().items() if f not in before) < 50_000
+    batch = suffix_tree._in_ranges([np.arange(0, 1 << 32, 4099, np.uint32)], 3)
+    assert batch.nbytes < 2.5 * (1 << 32) / 4099
+
+
 def test_more_text_teaches_more_contexts(spark):
     def contexts(n):
         texts = spark.createDataFrame([(" ".join([prose(i, 12, 10**6)] * 12),) for i in range(n)], "text string")
