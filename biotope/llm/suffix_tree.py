@@ -17,16 +17,17 @@ is looked up in every task, all else by a join; the size of the tree doesn't mat
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotope.llm.tokens import mix, slices, words
-from biotope.session import stored
+from biotope.session import passing_tables, stored
 
 #: Longest context in words.
 DEPTH = 3
@@ -46,6 +47,10 @@ FILTER_BITS = 1 << 27
 RANGES = 1024
 #: Distinct contexts that a task counts before it passes them on.
 LARGEST = 400_000
+#: Shares of the runs that are counted one after the other, so that only one's shuffle files are on disk.
+RUN_SHARES = 2
+#: Shares of the documents that are scored one after the other, for the same reason.
+DOCUMENT_SHARES = 3
 
 #: Stands for the end of a text.
 END = mix(np.array([0xE2D], np.uint64))[0]
@@ -173,11 +178,13 @@ def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) == 1
 
 
-def _context_counter(common: np.ndarray, repeated: np.ndarray):
+def _context_counter(common: np.ndarray, repeated: Broadcast, share: int):
     """Count what follows each context, summed up within a task in bounded memory.
 
-    Runs that the filter ``repeated`` rules out are too rare to matter.
+    Takes the runs of one of ``RUN_SHARES`` shares by their hash. Runs that the
+    filter ``repeated`` rules out are too rare to matter.
     """
+    shares = np.uint64(RUN_SHARES)
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
         rows = np.concatenate(parts, axis=1)
@@ -196,7 +203,8 @@ def _context_counter(common: np.ndarray, repeated: np.ndarray):
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
                 for i, (at, context, ending) in enumerate(_runs(*_tokens(data, offsets), common)):
-                    kept = _may_hold(repeated, _joined(context, ending))
+                    run = _joined(context, ending)
+                    kept = _may_hold(repeated.value, run) & (run % shares == share)
                     at, context, ending = at[kept], context[kept], ending[kept]
                     if len(at):
                         one = np.ones(len(at), np.uint64)
@@ -225,46 +233,64 @@ def _common(vocabulary: DataFrame, tokens: int) -> np.ndarray:
     return np.sort(vocabulary.where(F.col("n") >= COMMON * tokens).select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
 
-def learn_contexts(training: DataFrame, vocabulary: DataFrame, tokens: int, types: int) -> DataFrame:
+def learn_contexts(
+    training: DataFrame, vocabulary: DataFrame, tokens: int, types: int, store: Callable[[DataFrame, str], DataFrame] = _stored
+) -> DataFrame:
     """Factors of all kept contexts: ``key``, ``n`` (occurrences) and ``factor`` (log10).
 
     ``training`` has the column ``text``; ``vocabulary`` the number ``n`` of
     each word ``key`` in it, ``tokens`` in all and ``types`` different ones. A key
     can have two rows: as a prediction, and as the context of the next word.
+    ``store`` keeps the tables that the result is read from.
     """
     # At most 1 / COMMON words.
     common = _common(vocabulary, tokens)
-    repeated = _filter(training, _run_hashes(common), LEAST_TIMES)
+    repeated = training.sparkSession.sparkContext.broadcast(_filter(training, _run_hashes(common), LEAST_TIMES))
     schema = "length long, context long, ending long, n long"
-    runs = training.mapInArrow(_context_counter(common, repeated), schema).groupBy("length", "context", "ending").agg(F.sum("n").alias("n"))
-    runs = _stored(runs.where(F.col("n") >= LEAST_TIMES).mapInArrow(_with_key, f"{schema}, key long"), "context_counts")
-
-    shorter = vocabulary.select("key", "n", ((F.col("n") + 1) / (tokens + types + 1)).alias("chance"))
-    factors = []
-    for length in range(1, DEPTH + 1):
-        # Whatever follows a context often enough also follows its ending as often, so both joins find every row.
-        known = runs.where(F.col("length") == length).drop("length")
-        known = known.join(shorter.select(F.col("key").alias("ending"), F.col("chance").alias("before")), "ending")
-        known = known.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("times")), "context")
-        known = _stored(known.withColumn("own", (F.col("n") - DISCOUNT) / F.col("times")), "predictions")
-        contexts = known.groupBy("context").agg(
-            F.first("times").alias("all"),
-            (1 - F.sum("own")).alias("rest"),
-            F.sum(F.col("n") * F.log2(F.col("own") / F.col("before"))).alias("gain"),
-            F.sum("n").alias("predicted"),
-        )
-        contexts = contexts.where(F.col("gain") + (F.col("all") - F.col("predicted")) * F.log2("rest") >= LEAST_GAIN)
-        contexts = _stored(contexts.select("context", "all", "rest"), "kept_contexts")
-        known = known.join(contexts.select("context", "rest"), "context", "left")
-        chance = F.coalesce(F.col("own") + F.col("rest") * F.col("before"), F.col("before"))
-        shorter = _stored(known.select("key", "n", "before", "rest", chance.alias("chance")), "context_chances")
-        factors.append(contexts.select(F.col("context").alias("key"), F.col("all").alias("n"), F.log10("rest").alias("factor")))
-        kept = shorter.where("rest is not null")
-        factors.append(kept.select("key", "n", F.log10(F.col("chance") / (F.col("rest") * F.col("before"))).alias("factor")))
-    out = factors[0]
-    for more in factors[1:]:
-        out = out.union(more)
-    return out
+    with passing_tables(training.sparkSession) as pass_on:
+        shares = []
+        for share in range(RUN_SHARES):
+            counts = training.mapInArrow(_context_counter(common, repeated, share), schema)
+            counts = counts.groupBy("length", "context", "ending").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_TIMES)
+            shares.append(pass_on(counts.mapInArrow(_with_key, f"{schema}, key long"), "context_counts"))
+        repeated.destroy()
+        runs = reduce(DataFrame.union, shares)
+
+        shorter = vocabulary.select("key", "n", ((F.col("n") + 1) / (tokens + types + 1)).alias("chance"))
+        factors = []
+        for length in range(1, DEPTH + 1):
+            # Whatever follows a context often enough also follows its ending as often, so both joins find every row.
+            known = runs.where(F.col("length") == length).drop("length")
+            known = known.join(shorter.select(F.col("key").alias("ending"), F.col("chance").alias("before")), "ending")
+            known = known.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("times")), "context")
+            known = pass_on(known.withColumn("own", (F.col("n") - DISCOUNT) / F.col("times")), "predictions")
+            contexts = known.groupBy("context").agg(
+                F.first("times").alias("all"),
+                (1 - F.sum("own")).alias("rest"),
+                F.sum(F.col("n") * F.log2(F.col("own") / F.col("before"))).alias("gain"),
+                F.sum("n").alias("predicted"),
+            )
+            contexts = contexts.where(F.col("gain") + (F.col("all") - F.col("predicted")) * F.log2("rest") >= LEAST_GAIN)
+            contexts = store(contexts.select("context", "all", "rest"), "kept_contexts")
+            known = known.join(contexts.select("context", "rest"), "context", "left")
+            chance = F.coalesce(F.col("own") + F.col("rest") * F.col("before"), F.col("before"))
+            shorter = store(known.select("key", "n", "before", "rest", chance.alias("chance")), "context_chances")
+            factors.append(contexts.select(F.col("context").alias("key"), F.col("all").alias("n"), F.log10("rest").alias("factor")))
+            kept = shorter.where("rest is not null")
+            factors.append(kept.select("key", "n", F.log10(F.col("chance") / (F.col("rest") * F.col("before"))).alias("factor")))
+    return reduce(DataFrame.union, factors)
+
+
+def _times_by_row(rows: np.ndarray, hashes: np.ndarray, n: int) -> pa.Array:
+    """For each of ``n`` rows its different hashes, and how many times it has each."""
+    order = np.lexsort((hashes, rows))
+    rows, hashes = rows[order], hashes[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+    heads = np.flatnonzero(new)
+    times = np.diff(np.append(heads, len(rows))).astype(np.int32)
+    ends = np.concatenate(([0], np.cumsum(np.bincount(rows[heads], minlength=n)))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(hashes[heads]), pa.array(times)], ["key", "times"]))
 
 
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -283,11 +309,12 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     size = vocabulary.agg(F.count("n").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     unit = math.log10(size.tokens + size.types + 1)
 
-    factors = learn_contexts(training, vocabulary, size.tokens, size.types)
-    plain = vocabulary.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("plain"), F.lit(0.0).alias("factor"))
-    table = plain.union(factors.select("key", "n", F.lit(0), F.lit(0.0), "factor")).groupBy("key")
-    table = table.agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("plain").alias("plain"), F.sum("factor").alias("factor"))
-    table = _stored(table, "suffix_tree")
+    with passing_tables(docs.sparkSession) as store:
+        factors = learn_contexts(training, vocabulary, size.tokens, size.types, store)
+        plain = vocabulary.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("plain"), F.lit(0.0).alias("factor"))
+        table = plain.union(factors.select("key", "n", F.lit(0), F.lit(0.0), "factor")).groupBy("key")
+        table = table.agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("plain").alias("plain"), F.sum("factor").alias("factor"))
+        table = _stored(table, "suffix_tree")
 
     is_frequent = F.col("n") >= FREQUENT * size.tokens
     top = table.where(is_frequent).select("key", "known", "plain", "factor").toArrow().sort_by("key")
@@ -295,9 +322,10 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     values = np.vstack([np.append(top[name].to_numpy().astype(np.float32), 0) for name in ("known", "plain", "factor")])
     others = table.where(~is_frequent)
     possible = _filter(others.select("key"), _key_hashes, 1)
-    common = _common(vocabulary, size.tokens)
+    lookups = docs.sparkSession.sparkContext.broadcast((keys, values, possible, _common(vocabulary, size.tokens)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values, possible, common = lookups.value
         for batch in batches:
             first = 0
             for _, data, offsets in slices(batch.column(1)):
@@ -315,9 +343,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 found = keys[place] == hashes
                 known, base, factor = (np.bincount(rows[found], v[place[found]], n) for v in values)
                 open_ = ~found & may_be_rare
-                order = np.argsort(rows[open_], kind="stable")
-                ends = np.concatenate(([0], np.cumsum(np.bincount(rows[open_], minlength=n)))).astype(np.int32)
-                rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[open_][order]))
+                rare = _times_by_row(rows[open_], hashes[open_], n)
                 n_tokens = np.diff(bounds)
                 columns = [n_tokens, known.astype(np.int64), base - unit * n_tokens, factor]
                 own = [batch.column(0).slice(first, n), batch.column(2).slice(first, n)]
@@ -325,15 +351,22 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*own, *map(pa.array, columns), rare], names=names)
                 first += n
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, factor double, rare array<long>"
-    scored = _stored(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored_documents")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(others, "key").groupBy("row")
-    rare = rare.agg(F.sum("known").alias("more"), F.sum("plain").alias("gain"), F.sum("factor").alias("factors"))
-    base = F.col("base_score") + F.coalesce("gain", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        *("doc_id", "held_out", "n_tokens"),
-        (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(size.tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + F.col("factor") + F.coalesce("factors", F.lit(0.0))).alias("score"),
-    )
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, factor double, rare array<struct<key: long, times: int>>"
+    shares = []
+    for share in range(DOCUMENT_SHARES):
+        with passing_tables(docs.sparkSession) as store:
+            own = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(DOCUMENT_SHARES)) == share)
+            scored = store(own.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored_documents")
+            rare = scored.select("row", F.inline("rare")).join(others, "key").groupBy("row")
+            rare = rare.agg(*(F.sum(F.col(name) * F.col("times")).alias(f"rare_{name}") for name in ("known", "plain", "factor")))
+            base = F.col("base_score") + F.coalesce("rare_plain", F.lit(0.0))
+            scores = scored.join(rare, "row", "left").select(
+                *("doc_id", "held_out", "n_tokens"),
+                (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+                F.lit(size.tokens).cast("long").alias("train_tokens"),
+                base.alias("base_score"),
+                (base + F.col("factor") + F.coalesce("rare_factor", F.lit(0.0))).alias("score"),
+            )
+            shares.append(_stored(scores, "text_scores"))
+    lookups.destroy()
+    return reduce(DataFrame.union, shares)

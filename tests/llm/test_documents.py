@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from biotope.llm import fingerprint, jaccard_join, language, line_cleaning, mixing, packing, pages, personal_data, running, secrets, suffix_tree
 from biotope.llm.tokens import WORD, shingle_sets
+from biotope.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, row string, kind string"
 
@@ -323,6 +324,14 @@ def test_learning_leaves_little_on_disk(spark):
     assert batch.nbytes < 2.5 * (1 << 32) / 4099
 
 
+def test_scoring_deletes_tables_that_it_only_passes_on(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    suffix_tree.score_documents(table(spark, [prose(i, 50, 40) for i in range(8)]), F.col("doc_id") % 4 == 1)
+    left = {f.name.split("-")[0] for f in set(folder.iterdir()) - before if not f.name.startswith(".")}
+    assert left == {"vocabulary", "hash_filter", "suffix_tree", "text_scores"}
+
+
 def test_more_text_teaches_more_contexts(spark):
     def contexts(n):
         texts = spark.createDataFrame([(" ".join([prose(i, 12, 10**6)] * 12),) for i in range(n)], "text string")
