@@ -53,7 +53,8 @@ class PartedTable:
                 if parts is None or part in parts:
                     latest[part] = max(latest.get(part, (-1, "")), (epoch, path))
         if not latest:
-            return self.spark.createDataFrame([], self.schema)
+            # The limit shows the optimizer that it is empty, so joins with it read nothing.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*(path for _, path in latest.values()))
 
     def update(self, epoch: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -108,9 +109,9 @@ class RecordStream:
         return self.counts.read().where("n > 0").groupBy("species", "cell").agg(F.min("batch_no").alias("first_batch"))
 
     def _take(self, batch: DataFrame, epoch: int) -> None:
-        arrived = stored(first_arrivals(batch, self.key), "arrived")
-        known = stored(self.table.read(before=epoch).join(arrived.select(self.key), self.key, "left_semi").select(*arrived.columns), "known")
-        first = stored(first_arrivals(known.unionByName(arrived), self.key), "first")
+        ids = batch.select(self.key).distinct()
+        known = stored(self.table.read(before=epoch).join(ids, self.key, "left_semi").select(*batch.columns), "known")
+        first = stored(first_arrivals(known.unionByName(batch), self.key), "first")
         self.table.update(epoch, first, lambda table, new: table.join(new.select(self.key), self.key, "left_anti").unionByName(new))
         if self.specs:
             change = self._cells(first, 1).unionByName(self._cells(known, -1))

@@ -10,6 +10,7 @@ from biotope.operators.grid import points_to_cells
 from biotope.operators.records import first_arrivals, georeferenced
 from biotope.plans.inputs import Inputs
 from biotope.plans.streams import record_stream_ingest, stream_presence_cells
+from biotope.streaming import records as streaming
 from compare import assert_same_rows
 from conftest import data_dir
 
@@ -67,6 +68,31 @@ def test_late_first_arrival_moves_its_record(spark, tmp_path, incoming):
     assert gone
 
 
+def made_up(spark, rows):
+    """Made-up records of (record_id, batch_no, day loaded, species, lon), all at latitude 10."""
+    records = spark.createDataFrame(rows, "record_id string, batch_no int, day int, species string, lon double")
+    loaded = F.expr("cast(date_add(date'2024-01-01', day) as timestamp_ntz)")
+    return records.select("record_id", "batch_no", loaded.alias("loaded_at"), F.lit(None).cast("date").alias("updated_on"), "species", "lon", F.lit(10.0).alias("lat"))
+
+
+def test_versions_are_ranked_once_in_each_micro_batch(spark, tmp_path, incoming, monkeypatch):
+    """Versions in one delivery and in the table compete together. Records without
+    an id are never taken for stored ones."""
+    ranked = []
+    monkeypatch.setattr(streaming, "first_arrivals", lambda rows, key: ranked.append(key) or first_arrivals(rows, key))
+    folder, deliver = incoming
+    state = str(tmp_path / "state")
+    deliver(made_up(spark, [("r1", 2, 8, "Bus", -80.5), ("r1", 2, 8, "Bus", -80.5), ("r2", 2, 8, "Cus", -80.5), ("r3", 2, 8, None, None), (None, 2, 8, "Dus", -80.5)]), "b")
+    stream_presence_cells(spark, str(folder), state)
+    # r1 comes again at the same time with a smaller text, r2 earlier, r3 later.
+    deliver(made_up(spark, [("r1", 2, 8, "Aus", -80.5), ("r2", 1, 1, "Eus", -80.5), ("r2", 1, 2, "Fus", -80.5), ("r3", 3, 9, "Gus", -80.5), (None, 3, 9, "Dus", -80.5)]), "a")
+    got = stream_presence_cells(spark, str(folder), state)
+    assert {(r.species, r.first_batch) for r in got.collect()} == {("Aus", 2), ("Eus", 1), ("Dus", 2)}
+    kept = streaming.RecordStream(streaming.record_source(spark, f"{folder}/specimen_records*"), state).records()
+    assert sorted((r.record_id or "", r.batch_no, r.species) for r in kept.collect()) == [("", 2, "Dus"), ("", 3, "Dus"), ("r1", 2, "Aus"), ("r2", 1, "Eus"), ("r3", 2, None)]
+    assert len(ranked) == 2
+
+
 @pytest.fixture
 def parted(spark, tmp_path):
     """The record table as large ones come: a folder of part files."""
