stream_presence_cells: load an empty table without merging

Symptom: The first load of the presence stream stored its records and cell counts, read them again to find the parts they change, and merged them with tables that were still empty.
Evidence: 900,000 records took 6.32 million rows read. The cell counts were summed twice, and the first versions were written once as an intermediate table and once as the record table.
Fix: An empty table takes its first rows as they are, and the cells are then computed from the stored table. Later micro-batches merge as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1254 -> 746 s, shuffle 11.23 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 2.04 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 7297 -> 4777 s, shuffle 109.42 -> 85.64 GB, spill 7.78 -> 7.37 GB, read 48.75 -> 26.68 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 1413 -> 948 s, shuffle 11.48 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 2.97 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -15,7 +15,7 @@ to have arrived first, the version it replaces takes its cells back.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +41,12 @@ class PartedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], parts: int = PARTS):
         self.spark, self.folder, self.schema, self.key, self.parts = spark, folder, schema, list(key), parts
 
-    def read(self, before: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
-        """The current table, or its state before an epoch, reduced to some parts."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current table, or its state before an epoch."""
+        return self._rows(self._latest(before).values())
+
+    def _latest(self, before: int | None) -> dict[int, str]:
+        """The folder of each part's latest version, before an epoch if one is given."""
         latest: dict[int, tuple[int, str]] = {}
         for epoch_folder in finished_folders(self.spark, self.folder):
             epoch = int(epoch_folder.rpartition("=")[2])
@@ -50,20 +54,33 @@ class PartedTable:
                 continue
             for path in finished_folders(self.spark, epoch_folder, marked=False):
                 part = int(path.rpartition("=")[2])
-                if parts is None or part in parts:
-                    latest[part] = max(latest.get(part, (-1, "")), (epoch, path))
-        if not latest:
+                latest[part] = max(latest.get(part, (-1, "")), (epoch, path))
+        return {part: path for part, (_, path) in latest.items()}
+
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        folders = list(folders)
+        if not folders:
             # The limit shows the optimizer that it is empty, so joins with it read nothing.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(path for _, path in latest.values()))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def update(self, epoch: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def update(self, epoch: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Replace the parts that ``changes`` touches by ``merge(current, changes)``,
-        which must keep at least one row of each: without one, the part stays as it was."""
+        which must keep at least one row of each: without one, the part stays as it was.
+
+        ``changes`` are computed once and returned as stored rows. An empty table
+        takes them as they are, without a merge.
+        """
         part = F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int")
-        touched = [r.part for r in changes.select(part.alias("part")).distinct().collect()]
-        merged = merge(self.read(epoch, touched), changes).select(*self.schema.names).withColumn("part", part)
+        latest = self._latest(epoch)
+        merged = changes
+        if latest:
+            changes = stored(changes, "changes")
+            touched = [r.part for r in changes.select(part.alias("part")).distinct().collect()]
+            merged = merge(self._rows(latest[p] for p in touched if p in latest), changes)
+        merged = merged.select(*self.schema.names).withColumn("part", part)
         merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/epoch={epoch}")
+        return changes if latest else self.read(before=epoch + 1)
 
 
 def record_source(spark: SparkSession, files: str, bytes_per_trigger: int = 4 << 30) -> DataFrame:
@@ -111,13 +128,12 @@ class RecordStream:
     def _take(self, batch: DataFrame, epoch: int) -> None:
         ids = batch.select(self.key).distinct()
         known = stored(self.table.read(before=epoch).join(ids, self.key, "left_semi").select(*batch.columns), "known")
-        first = stored(first_arrivals(known.unionByName(batch), self.key), "first")
-        self.table.update(epoch, first, lambda table, new: table.join(new.select(self.key), self.key, "left_anti").unionByName(new))
+        first = first_arrivals(known.unionByName(batch), self.key)
+        first = self.table.update(epoch, first, lambda table, new: table.join(new.select(self.key), self.key, "left_anti").unionByName(new))
         if self.specs:
-            change = self._cells(first, 1).unionByName(self._cells(known, -1))
-            change = _total(change).where("n <> 0")
+            change = _total(self._cells(first, 1).unionByName(self._cells(known, -1))).where("n <> 0")
             # A count that falls to 0 stays in the table, so its part gets a new version.
-            self.counts.update(epoch, stored(change, "presence_change"), lambda table, new: _total(table.unionByName(new)))
+            self.counts.update(epoch, change, lambda table, new: _total(table.unionByName(new)))
 
     def _cells(self, records: DataFrame, weight: int) -> DataFrame:
         points = georeferenced(records).select(F.coalesce("species", F.lit("")).alias("species"), "batch_no", "lon", "lat")

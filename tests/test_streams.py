@@ -93,6 +93,28 @@ def test_versions_are_ranked_once_in_each_micro_batch(spark, tmp_path, incoming,
     assert len(ranked) == 2
 
 
+def test_an_empty_table_takes_changes_without_a_merge(spark, tmp_path):
+    counts = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "name string, n long")
+    table = streaming.PartedTable(spark, str(tmp_path / "counts"), counts.schema, ["name"])
+    merges = []
+
+    def merge(current, changes):
+        merges.append(sorted(current.collect()))
+        return current.join(changes.select("name"), "name", "left_anti").unionByName(changes)
+
+    assert table.read().count() == 0
+    table.update(0, counts.limit(0), merge)
+    assert table.read().count() == 0
+    # An epoch that is repeated replaces what it wrote before.
+    for _ in range(2):
+        assert {*table.update(1, counts, merge).collect()} == {*counts.collect()}
+    assert merges == []
+    change = spark.createDataFrame([("b", 5)], counts.schema)
+    assert table.update(2, change, merge).collect() == [("b", 5)]
+    assert merges == [[("b", 2)]]
+    assert {*table.read().collect()} == {("a", 1), ("b", 5), (None, 3)}
+
+
 @pytest.fixture
 def parted(spark, tmp_path):
     """The record table as large ones come: a folder of part files."""
