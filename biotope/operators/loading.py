@@ -8,11 +8,17 @@ task or a lost executor never leaves half a batch visible.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from biotope.operators.records import first_arrivals
-from biotope.session import scratch_path
+from biotope.sources.sinks import finished_folders, folder_bytes
+
+# An appended batch is written in files of at most about this size.
+FILE_BYTES = 16 << 20
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -31,27 +37,26 @@ def append_batch(batch: DataFrame, path: str, key: str = "record_id") -> None:
     append_new(first_arrivals(batch, key), path, key)
 
 
-def append_new(batch: DataFrame, path: str, key: str = "record_id", known: DataFrame | None = None) -> None:
+def append_new(batch: DataFrame, path: str, key: str = "record_id", checked: bool = False) -> None:
     """Append the rows of ``batch``, one per ``key``, whose ``key`` isn't in the table yet.
 
-    ``known`` has those ids of the batch that the table holds; without it they are
-    looked up. All ids are dealt out to the tasks by hash: broadcasting them would
-    gather each delivery's ids on the driver, more of them the larger it is.
+    With ``checked`` the batch has no such ids any more, and nothing is looked up.
+    All ids are dealt out to the tasks by hash: broadcasting them would gather each
+    delivery's ids on the driver, more of them the larger it is.
     """
     spark = batch.sparkSession
-    if known is None and table_exists(spark, path):
+    if not checked and table_exists(spark, path):
         known = spark.read.parquet(path).select(key).join(batch.select(key).hint("shuffle_hash"), key, "left_semi")
-    if known is not None:
-        batch = batch.join(known.select(key).hint("shuffle_hash"), key, "left_anti")
+        batch = batch.join(known.hint("shuffle_hash"), key, "left_anti")
     batch.write.mode("append").parquet(path)
 
 
 def known_by_turn(deliveries: DataFrame, path: str, batch_col: str, key: str) -> DataFrame:
-    """The ``key`` and ``batch_col`` of all ``deliveries`` whose id the table at
-    ``path`` holds once the batches before it are appended: it is there already,
-    or an earlier batch brings it."""
+    """The ``key`` and ``batch_col``, each pair once, of all ``deliveries`` whose id
+    the table at ``path`` holds once the batches before it are appended: it is there
+    already, or an earlier batch brings it."""
     spark = deliveries.sparkSession
-    ids = deliveries.select(key, batch_col)
+    ids = deliveries.select(key, batch_col).distinct()
     if table_exists(spark, path):
         ids = ids.unionByName(spark.read.parquet(path).select(key, F.lit(None).cast(ids.schema[batch_col].dataType).alias(batch_col)))
     turn = F.row_number().over(Window.partitionBy(key).orderBy(F.col(batch_col).asc_nulls_first()))
@@ -70,22 +75,29 @@ def append_batches(
 
     The records are first laid out once in ``staging`` with one folder per
     batch and one version per id in each, so an append reads only its own
-    delivery instead of rescanning the whole input. Which ids the table will
-    hold by each batch's turn is also found once for all batches, so an append
-    doesn't have to read the table that has grown so far. The batch numbers are a
-    short list (one value per delivery) read once.
+    delivery instead of rescanning the whole input. The ids that the table will
+    hold by each batch's turn are found for all batches at once and marked there,
+    so an append only leaves out the marked rows, without a join.
     """
     spark = records.sparkSession
-    firsts = first_arrivals(records, [key, batch_col])
-    firsts.write.mode("overwrite").partitionBy(batch_col).parquet(staging)
-    schema = records.schema
-    deliveries = spark.read.schema(schema).parquet(staging)
-    batches = [r[0] for r in deliveries.select(batch_col).distinct().orderBy(batch_col).collect()]
-    known_path = scratch_path(spark, "known_ids")
-    known = known_by_turn(deliveries, path, batch_col, key)
-    known.write.partitionBy(batch_col).parquet(known_path)
-    known = spark.read.schema(known.schema).parquet(known_path)
-    for b in batches:
-        delivery = spark.read.schema(schema).option("basePath", staging).parquet(f"{staging}/{batch_col}={b}")
-        append_new(delivery.select(*records.columns), path, key, known.where(F.col(batch_col) == b))
-    return batches
+    known = known_by_turn(records, path, batch_col, key).withColumn("_known", F.lit(True))
+    # Ranking the versions leaves them dealt out and sorted by batch and id. So a merge join
+    # moves only the known ids, and the batches' folders need no sort of their own.
+    marked = first_arrivals(records, [batch_col, key]).join(known.hint("merge"), [batch_col, key], "left")
+    marked.write.mode("overwrite").partitionBy(batch_col).parquet(staging)
+    deliveries = spark.read.schema(marked.schema).option("basePath", staging)
+    turns = batch_folders(spark, staging, records.schema[batch_col].dataType)
+    for _, folder in turns:
+        # The layout leaves many small files; they are put together without a shuffle.
+        files = 1 + folder_bytes(spark, folder) // FILE_BYTES
+        new = deliveries.parquet(folder).where(F.col("_known").isNull()).coalesce(files)
+        append_new(new.select(*records.columns), path, key, checked=True)
+    return [batch for batch, _ in turns]
+
+
+def batch_folders(spark: SparkSession, staging: str, kind: DataType) -> list[tuple]:
+    """The batches laid out in ``staging``, in order, each with its folder. Their
+    numbers are taken from the folders' names, so no rows are read."""
+    folders = [(unquote(f.rpartition("=")[2]), f) for f in finished_folders(spark, staging, marked=False)]
+    listed = spark.createDataFrame(folders, "batch string, folder string")
+    return [tuple(r) for r in listed.withColumn("batch", F.col("batch").cast(kind)).orderBy("batch").collect()]

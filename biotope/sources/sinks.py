@@ -122,6 +122,12 @@ def finished_folders(spark: SparkSession, folder: str, marked: bool = True) -> l
     return [f.toString() for f in found if "=" in f.getName() and (not marked or fs.exists(path(f, "_SUCCESS")))]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 def write_json_lines(df: DataFrame, name: str, path: str | None = None) -> str:
     """Write one JSON document per row (the single string column ``doc``,
     or every column as an object) and return the folder."""

@@ -8,7 +8,8 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from biotope.operators.loading import append_batch, append_batches
+from biotope.operators import loading
+from biotope.operators.loading import append_batch, append_batches, append_new
 from biotope.plans import ingest
 from biotope.sources.delimited import read_delimited
 from conftest import data_dir
@@ -152,3 +153,39 @@ def test_append_broadcasts_no_ids(spark, tmp_path):
             assert got == [(i, max(1, i // 50 - 1)) for i in range(50, 250)]
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_batches_are_appended_without_a_join(spark, tmp_path, monkeypatch):
+    """Each append only reads the new rows of its delivery, also where whole batches are known."""
+    appended, plans = [], []
+
+    def seen(batch, *args, **options):
+        appended.append(sorted(r.record_id or "" for r in batch.collect()))
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+        append_new(batch, *args, **options)
+
+    monkeypatch.setattr(loading, "append_new", seen)
+    t = datetime.datetime
+    schema = "record_id string, batch_no int, loaded_at timestamp_ntz, species string"
+    # made-up records: r1 comes three times, batch 10 brings nothing new, and some have no id
+    rows = [
+        ("r1", 2, t(2024, 1, 2), "Bus"),
+        ("r1", 2, t(2024, 1, 2), "Aus"),
+        ("r1", 10, t(2024, 1, 1), "Cus"),
+        ("r2", 9, t(2024, 1, 9), None),
+        ("r1", 11, t(2024, 1, 11), "Aus"),
+        (None, 9, t(2024, 1, 9), "Dus"),
+        (None, 11, t(2024, 1, 11), "Dus"),
+        (None, 11, t(2024, 1, 11), "Dus"),
+    ]
+    recs = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "table")
+    assert append_batches(recs, path, str(tmp_path / "staging")) == [2, 9, 10, 11]
+    got = sorted((r.record_id or "", r.batch_no, r.species) for r in spark.read.parquet(path).collect())
+    assert got == [("", 9, "Dus"), ("", 11, "Dus"), ("r1", 2, "Aus"), ("r2", 9, None)]
+    more = recs.where("record_id = 'r1'").unionByName(spark.createDataFrame([("r3", 1, t(2024, 1, 1), "Eus")], schema))
+    assert append_batches(more, path, str(tmp_path / "again")) == [1, 2, 10, 11]
+    assert spark.read.parquet(path).count() == 5
+    assert appended == [["r1"], ["", "r2"], [], [""], ["r3"], [], [], []]
+    assert not any("Join" in p for p in plans)
+    assert append_batches(recs.limit(0), path, str(tmp_path / "none")) == []
